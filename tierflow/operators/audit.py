@@ -38,6 +38,7 @@ def audit_rows(
     process_id: str,
     ingestion_time: Column | None = None,
     status: str = "processed",
+    comment: str = "",
 ) -> DataFrame:
     """Audit rows for the batch files in ``files`` (``_batch_id``, ``_filename``, ``file_size``).
 
@@ -54,6 +55,6 @@ def audit_rows(
         F.coalesce(F.col("_rows"), F.lit(0)).cast("int").alias("filecount"),
         F.coalesce(F.col("_invalid"), F.lit(0)).cast("int").alias("file_error_records"),
         ingestion_time.alias("ingestion_timestamp"),
-        F.lit("").alias("comment"),
+        F.lit(comment).alias("comment"),
         F.current_timestamp().alias("current_timestamp"),
     )

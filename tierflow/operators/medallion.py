@@ -89,13 +89,15 @@ def process_arrivals(
     write_partitions(quarantined, layout.quarantine)
 
     steps = {"bronze": 1, "quarantine": 1, "silver": 0, "gold": 0, "audit": 1}
-    if not missing_key_columns(arrivals, rules.key_columns):
+    missing = missing_key_columns(arrivals, rules.key_columns)
+    if not missing:
         write_partitions(silver_changes(staged, spec, rules, options), layout.silver_changes)
         gold_time = feed.groupbykey or spec.event_time
         write_partitions(gold_partials(silver_rows(staged, rules, options), gold_time), layout.gold_partials)
         steps["silver"] = steps["gold"] = 1
 
-    log = audit_rows(file_counts(staged), files, feed.process_id)
+    comment = f"missing key columns: {', '.join(missing)}" if missing else ""
+    log = audit_rows(file_counts(staged), files, feed.process_id, comment=comment)
     write_partitions(log.drop("processid"), f"{layout.audit}/processid={feed.process_id}", ("batchID",))
     return steps
 

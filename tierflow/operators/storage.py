@@ -43,14 +43,18 @@ def read_layer(spark: SparkSession, path: str, schema: StructType | None = None)
         return spark.createDataFrame([], schema)
 
 
-def create_table_if_absent(spark: SparkSession, name: str, path: str, schema: StructType) -> bool:
-    """Register ``name`` over ``path`` with ``schema`` unless it exists; True if created.
+def create_table_from_batch(spark: SparkSession, name: str, path: str | None, schema: StructType) -> bool:
+    """Create ``name`` empty with ``schema`` unless it exists; True if it was created.
 
-    An empty Parquet table is written first so the location always holds the
-    declared schema.
+    With a ``path`` the table is registered over that location (an empty
+    Parquet table is written there first if nothing is); without one it is a
+    managed table in its database's location.
     """
     if spark.catalog.tableExists(name):
         return False
+    if path is None:
+        spark.catalog.createTable(name, source="parquet", schema=schema)
+        return True
     if not hadoop_path_exists(spark, path):
         spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
     spark.catalog.createTable(name, path=path, source="parquet", schema=schema)

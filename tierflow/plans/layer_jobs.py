@@ -227,3 +227,19 @@ def audit_error_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
             ).select(F.lit(spec.process_id).alias("process_id"), "*")
         )
     return parts[0].unionByName(parts[1])
+
+
+def batch_interval_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current item and order silver rows of the same key whose deadline lies 0-60 s after the purchase.
+
+    An equi-join on the order key with the band as a residual condition, so
+    Spark shuffles both sides on the key (or broadcasts a small side) instead
+    of comparing all pairs.
+    """
+    orders = current_orders(load_inputs(spark, tables_dir, ORDERS)).select(
+        F.col("order_id").alias("_order_key"), "order_purchase_timestamp"
+    )
+    items = _item_silver(spark, tables_dir, ORDER_ITEMS).select("order_id", "order_item_id", "shipping_limit_date")
+    ship, bought = F.col("shipping_limit_date"), F.col("order_purchase_timestamp")
+    cond = (F.col("order_id") == F.col("_order_key")) & (ship >= bought) & (ship <= bought + F.expr("INTERVAL 1 MINUTE"))
+    return items.join(orders, cond, "inner").select("order_id", "order_item_id", "shipping_limit_date", "order_purchase_timestamp")
