@@ -11,6 +11,7 @@ all files, which yields the same tables because every step is keyed by batch.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,7 @@ class IngestOptions:
 
     on_invalid: str = "quarantine"
     hash_columns: bool = False
+    parallel_writes: bool = True
 
 
 def feed_keys(spec: FeedSpec, rules: RuleSet) -> tuple[str, ...]:
@@ -75,33 +77,52 @@ def process_arrivals(
     layout: FeedLayout,
     options: IngestOptions = IngestOptions(),
 ) -> dict[str, int]:
-    """Write bronze, quarantine, silver changes, gold partials, then the audit rows.
+    """Write bronze, then quarantine, silver changes and gold partials, then the audit rows.
 
     ``files`` lists the batch files (``_batch_id``, ``_filename``, ``file_size``)
-    so files without rows are audited too. Returns which steps ran.
+    so files without rows are audited too. Bronze is written first (it also
+    fills the cache of ``arrivals``); the three derived layers are independent
+    and are written by concurrent Spark jobs; the audit row comes last and so
+    marks the batch complete. Returns which steps ran.
     """
-    keys = feed_keys(spec, rules)
+    feed_keys(spec, rules)
     data_cols = [c for c in arrivals.columns if c not in ARRIVAL_COLUMNS]
     write_partitions(arrivals.select(*data_cols, *ARRIVAL_COLUMNS), layout.bronze)
 
     staged = stage_arrivals(arrivals, spec, rules)
-    quarantined = quarantine_rows(staged).withColumnRenamed("_failed_columns", "failed_columns")
-    write_partitions(quarantined, layout.quarantine)
-
+    writes = [(quarantine_rows(staged).withColumnRenamed("_failed_columns", "failed_columns"), layout.quarantine)]
     steps = {"bronze": 1, "quarantine": 1, "silver": 0, "gold": 0, "audit": 1}
     missing = missing_key_columns(arrivals, rules.key_columns)
     if not missing:
-        write_partitions(silver_changes(staged, spec, rules, options), layout.silver_changes)
         gold_time = feed.groupbykey or spec.event_time
-        write_partitions(gold_partials(silver_rows(staged, rules, options), gold_time), layout.gold_partials)
+        writes.append((silver_changes(staged, spec, rules, options), layout.silver_changes))
+        writes.append((gold_partials(silver_rows(staged, rules, options), gold_time), layout.gold_partials))
         steps["silver"] = steps["gold"] = 1
-
-    comment = f"missing key columns: {', '.join(missing)}" if missing else ""
-    log = audit_rows(file_counts(staged), files, feed.process_id, comment=comment)
-    write_partitions(log.drop("processid"), f"{layout.audit}/processid={feed.process_id}", ("batchID",))
+    # Per-file counts for the audit are computed alongside the layer writes
+    # and cached, so the final audit write is a small projection.
+    counts = file_counts(staged).persist()
+    try:
+        _run_concurrently([lambda df=df, path=path: write_partitions(df, path) for df, path in writes] + [counts.count],
+                          options.parallel_writes)
+        comment = f"missing key columns: {', '.join(missing)}" if missing else ""
+        log = audit_rows(counts, files, feed.process_id, comment=comment)
+        write_partitions(log.drop("processid"), f"{layout.audit}/processid={feed.process_id}", ("batchID",))
+    finally:
+        counts.unpersist()
     return steps
 
 
+def _run_concurrently(actions: list, parallel: bool) -> None:
+    """Run independent Spark actions as concurrent jobs; re-raise the first failure."""
+    if not parallel or len(actions) < 2:
+        for action in actions:
+            action()
+        return
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        for f in [pool.submit(action) for action in actions]:
+            f.result()
+
+
 def current_silver(spark: SparkSession, layout: FeedLayout, keys: tuple[str, ...]) -> DataFrame:
     """The current silver table: latest change per key across all batches."""
     return current_from_changes(read_layer(spark, layout.silver_changes), keys)

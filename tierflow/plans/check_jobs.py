@@ -7,18 +7,20 @@ small sides.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierflow.functions.timeparse import parse_day_first, parse_iso
 from tierflow.plans.feeds import ORDER_ITEMS, ORDERS
+from tierflow.plans.reference_sql import day_first as _day_first_sql
+from tierflow.plans.reference_sql import iso as _iso_sql
 from tierflow.session import use_utc
 from tierflow.sources.control import active_feed_lookup
 from tierflow.sources.feeds import read_table
 
-DEFAULT_AS_OF = datetime(2023, 2, 1, 0, 0, 0)
+DEFAULT_AS_OF = datetime(2023, 2, 1, 0, 0, 0, tzinfo=timezone.utc)
 
 
 def _feed_file_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,3 +135,81 @@ def resent_file_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
             )
         )
     return parts[0].unionByName(parts[1])
+
+
+# Reference SQL (DuckDB) for the checks.
+_OK_FEEDS_CTE = """
+ok_feeds AS (
+  SELECT process_id, any_value(min_number_of_records) FILTER (WHERE active = 'y') AS min_records,
+         any_value(max_latency_hours) FILTER (WHERE active = 'y') AS max_latency_hours
+  FROM feed_config GROUP BY process_id HAVING count(*) FILTER (WHERE active = 'y') = 1
+)
+"""
+
+MIN_RECORDS_CHECK_SQL = f"""
+WITH {_OK_FEEDS_CTE},
+file_rows AS (
+  SELECT 'pid02' AS process_id, file_name, count(*) AS n FROM order_feed GROUP BY 2
+  UNION ALL SELECT 'pid01', file_name, count(*) FROM order_item_feed GROUP BY 2
+)
+SELECT l.process_id, l.file_name, coalesce(r.n, 0) AS rows, f.min_records,
+       coalesce(r.n, 0) < f.min_records AS below
+FROM landing_files l JOIN ok_feeds f USING (process_id)
+LEFT JOIN file_rows r ON r.process_id = l.process_id AND r.file_name = l.file_name
+"""
+
+FEED_LATENCY_CHECK_SQL = f"""
+WITH {_OK_FEEDS_CTE},
+last_landed AS (
+  SELECT process_id, max(landed_at) AS last_landed_at FROM landing_files
+  WHERE landed_at <= TIMESTAMPTZ '2023-02-01 00:00:00+00' GROUP BY 1
+)
+SELECT f.process_id, l.last_landed_at,
+       (epoch_us(TIMESTAMPTZ '2023-02-01 00:00:00+00') - epoch_us(l.last_landed_at)) / 3600000000.0 AS hours_since,
+       TRY_CAST(f.max_latency_hours AS DOUBLE) AS max_latency_hours,
+       CASE WHEN TRY_CAST(f.max_latency_hours AS DOUBLE) IS NULL THEN false
+            WHEN l.last_landed_at IS NULL THEN true
+            ELSE (epoch_us(TIMESTAMPTZ '2023-02-01 00:00:00+00') - epoch_us(l.last_landed_at)) / 3600000000.0
+                 > TRY_CAST(f.max_latency_hours AS DOUBLE) END AS is_late
+FROM ok_feeds f LEFT JOIN last_landed l USING (process_id)
+"""
+
+ORPHAN_ITEMS_CHECK_SQL = f"""
+WITH valid_items AS (
+  SELECT upper(order_id) AS k, file_name, file_landed_at FROM order_item_feed
+  WHERE order_id IS NOT NULL AND {_iso_sql('shipping_limit_date')} IS NOT NULL
+),
+valid_orders AS (
+  SELECT DISTINCT upper(order_id) AS k FROM order_feed
+  WHERE order_id IS NOT NULL AND {_day_first_sql('order_purchase_timestamp')} IS NOT NULL
+)
+SELECT k AS order_id, count(*) AS item_rows, arg_min(file_name, (file_landed_at, file_name)) AS first_file
+FROM valid_items WHERE k NOT IN (SELECT k FROM valid_orders) GROUP BY k
+"""
+
+RESENT_FILE_DETECTION_SQL = """
+WITH contents AS (
+  SELECT 'pid02' AS process_id, file_name,
+         string_agg(CAST(ROW(order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at,
+                             order_delivered_carrier_date, order_delivered_customer_date,
+                             order_estimated_delivery_date) AS VARCHAR), chr(30) ORDER BY
+                    CAST(ROW(order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at,
+                             order_delivered_carrier_date, order_delivered_customer_date,
+                             order_estimated_delivery_date) AS VARCHAR)) AS content
+  FROM order_feed GROUP BY file_name
+  UNION ALL
+  SELECT 'pid01', file_name,
+         string_agg(CAST(ROW(order_id, order_item_id, product_id, seller_id, shipping_limit_date, price,
+                             freight_value) AS VARCHAR), chr(30) ORDER BY
+                    CAST(ROW(order_id, order_item_id, product_id, seller_id, shipping_limit_date, price,
+                             freight_value) AS VARCHAR))
+  FROM order_item_feed GROUP BY file_name
+),
+ranked AS (
+  SELECT c.*, l.landed_at,
+         first_value(c.file_name) OVER (PARTITION BY c.process_id, c.content ORDER BY l.landed_at, c.file_name) AS original_file_name,
+         row_number() OVER (PARTITION BY c.process_id, c.content ORDER BY l.landed_at, c.file_name) AS pos
+  FROM contents c JOIN landing_files l ON l.file_name = c.file_name AND l.process_id = c.process_id
+)
+SELECT process_id, file_name, original_file_name FROM ranked WHERE pos > 1
+"""

@@ -25,6 +25,9 @@ from tierflow.operators.rollups import daily_count, gold_from_partials, gold_mod
 from tierflow.operators.storage import FeedLayout, read_layer
 from tierflow.plans.backfill import FeedInputs, backfill, keys_of, load_inputs, staged
 from tierflow.plans.feeds import ORDER_ITEMS, ORDER_ITEMS_BY_ORDER, ORDERS
+from tierflow.plans.reference_sql import CURRENT_ORDERS_CTE, ITEM_ROWS_CTE, ORDER_ROWS_CTE
+from tierflow.plans.reference_sql import day_first as _day_first_sql
+from tierflow.plans.reference_sql import iso as _iso_sql
 from tierflow.session import new_run_root, use_utc
 from tierflow.sources.control import load_feed
 from tierflow.sources.feeds import read_table
@@ -243,3 +246,151 @@ def batch_interval_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     ship, bought = F.col("shipping_limit_date"), F.col("order_purchase_timestamp")
     cond = (F.col("order_id") == F.col("_order_key")) & (ship >= bought) & (ship <= bought + F.expr("INTERVAL 1 MINUTE"))
     return items.join(orders, cond, "inner").select("order_id", "order_item_id", "shipping_limit_date", "order_purchase_timestamp")
+
+
+# Reference SQL (DuckDB) for the layer jobs.
+_DISPLAY = "'%d-%b-%Y %H:%M:%S'"
+
+ORDERS_SILVER_UPSERT_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}
+SELECT k AS order_id, customer_id, order_status, pt AS order_purchase_timestamp, order_approved_at,
+       order_delivered_carrier_date, order_delivered_customer_date, order_estimated_delivery_date,
+       strftime(pt, {_DISPLAY}) AS order_purchase_timestamp_cnv, file_name AS _filename
+FROM current_orders
+"""
+
+SILVER_UPSERT_KEEP_INVALID_SQL = f"""
+WITH {ORDER_ROWS_CTE}
+SELECT k AS order_id, order_status, pt AS order_purchase_timestamp, file_name AS _filename,
+       CASE WHEN k IS NULL OR pt IS NULL THEN 'invalid' ELSE 'silver' END AS _record_type
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY k ORDER BY batch_id DESC,
+    (order_approved_at IS NOT NULL)::INT + (order_delivered_carrier_date IS NOT NULL)::INT
+      + (order_delivered_customer_date IS NOT NULL)::INT DESC, order_id, order_status, pt) AS rn
+  FROM order_rows)
+WHERE rn = 1
+"""
+
+_ITEM_SILVER_SELECT = """k AS order_id, order_item_id, product_id, seller_id, dl AS shipping_limit_date, price, freight_value"""
+
+ITEM_SILVER_UPSERT_BY_ORDER_SQL = f"""
+WITH {ITEM_ROWS_CTE}
+SELECT {_ITEM_SILVER_SELECT}, strftime(dl, {_DISPLAY}) AS shipping_limit_date_cnv, file_name AS _filename
+FROM (SELECT *, row_number() OVER (PARTITION BY k ORDER BY batch_id DESC, order_item_id, order_id) AS rn FROM valid_items)
+WHERE rn = 1
+"""
+
+ITEM_SILVER_UPSERT_COMPOSITE_SQL = f"""
+WITH {ITEM_ROWS_CTE}
+SELECT {_ITEM_SILVER_SELECT}, file_name AS _filename
+FROM (SELECT *, row_number() OVER (PARTITION BY k, order_item_id ORDER BY batch_id DESC, order_id) AS rn FROM valid_items)
+WHERE rn = 1
+"""
+
+DEDUP_BY_KEY_SQL = f"""
+WITH {ITEM_ROWS_CTE}
+SELECT file_name, k AS order_id, order_item_id, dl AS shipping_limit_date
+FROM (SELECT *, row_number() OVER (PARTITION BY file_name, k ORDER BY order_item_id, order_id) AS rn FROM valid_items)
+WHERE rn = 1
+"""
+
+_ORDER_PARTIALS_CTE = ORDER_ROWS_CTE + """,
+partials AS (SELECT CAST(pt AS DATE) AS d, batch_id, count(*) AS n FROM valid_orders GROUP BY 1, 2)
+"""
+
+GOLD_COUNT_REPLACE_SQL = f"""
+WITH {_ORDER_PARTIALS_CTE}
+SELECT d AS order_purchase_timestamp, CAST(arg_max(n, batch_id) AS INTEGER) AS count FROM partials GROUP BY d
+"""
+
+GOLD_MODE_DIFFERENCE_SQL = f"""
+WITH {_ORDER_PARTIALS_CTE}
+SELECT * FROM (
+  SELECT d AS order_purchase_timestamp, CAST(sum(n) AS INTEGER) AS accumulate_count,
+         CAST(arg_max(n, batch_id) AS INTEGER) AS replace_count
+  FROM partials GROUP BY d)
+WHERE accumulate_count <> replace_count
+"""
+
+DAILY_COUNT_CURRENT_SILVER_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}
+SELECT CAST(pt AS DATE) AS order_date, count(*) AS orders FROM current_orders GROUP BY 1
+"""
+
+CURRENT_ORDERS_BY_STATUS_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}
+SELECT order_status, count(*) AS orders FROM current_orders GROUP BY 1
+"""
+
+DAILY_COUNT_OF_COLUMN_SQL = f"""
+SELECT CAST(pt AS DATE) AS order_purchase_timestamp, CAST(count(order_id) AS INTEGER) AS count
+FROM (SELECT *, {_day_first_sql('order_purchase_timestamp')} AS pt FROM order_feed) WHERE pt IS NOT NULL GROUP BY 1
+"""
+
+ROWS_BY_SOURCE_FILE_SQL = f"""
+WITH {CURRENT_ORDERS_CTE},
+first_file AS (
+  SELECT file_name FROM order_files WHERE file_name IN (SELECT file_name FROM order_feed)
+  ORDER BY landed_at, file_name LIMIT 1
+)
+SELECT k AS order_id, order_status, pt AS order_purchase_timestamp
+FROM current_orders WHERE file_name = (SELECT file_name FROM first_file)
+"""
+
+SILVER_CONFORM_SCHEMA_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}
+SELECT k AS order_id, customer_id, order_status, pt AS order_purchase_timestamp, order_approved_at,
+       order_delivered_carrier_date, order_delivered_customer_date, order_estimated_delivery_date,
+       file_name AS _filename, 'silver' AS _record_type
+FROM current_orders
+"""
+
+BRONZE_SILVER_RECONCILIATION_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}
+SELECT r.file_name, count(*) AS rows,
+       count(*) FILTER (WHERE k IS NOT NULL AND pt IS NOT NULL) AS valid_rows,
+       count(*) FILTER (WHERE k IS NULL OR pt IS NULL) AS invalid_rows,
+       count(DISTINCT k) FILTER (WHERE k IS NOT NULL AND pt IS NOT NULL) AS distinct_keys,
+       coalesce(any_value(c.n), 0) AS current_keys
+FROM order_rows r
+LEFT JOIN (SELECT file_name, count(*) AS n FROM current_orders GROUP BY 1) c USING (file_name)
+GROUP BY r.file_name
+"""
+
+BATCH_AUDIT_LOG_SQL = f"""
+WITH {ORDER_ROWS_CTE}, {ITEM_ROWS_CTE}
+SELECT 'pid02' AS processid, CAST(f.batch_id AS INTEGER) AS batchID, f.file_name AS filename,
+       'processed' AS file_table_import_status,
+       CAST(count(r.file_name) AS INTEGER) AS filecount,
+       CAST(count(r.file_name) FILTER (WHERE r.k IS NULL OR r.pt IS NULL) AS INTEGER) AS file_error_records
+FROM order_files f LEFT JOIN order_rows r USING (file_name) GROUP BY f.batch_id, f.file_name
+UNION ALL
+SELECT 'pid01', CAST(f.batch_id AS INTEGER), f.file_name, 'processed',
+       CAST(count(r.file_name) AS INTEGER),
+       CAST(count(r.file_name) FILTER (WHERE r.k IS NULL OR r.dl IS NULL) AS INTEGER)
+FROM item_files f LEFT JOIN item_rows r USING (file_name) GROUP BY f.batch_id, f.file_name
+"""
+
+AUDIT_ERROR_COUNTS_SQL = f"""
+SELECT 'pid01' AS process_id, count(DISTINCT file_name) AS files, count(*) AS rows,
+       count(*) FILTER (WHERE order_id IS NULL OR {_iso_sql('shipping_limit_date')} IS NULL) AS invalid_rows,
+       count(*) FILTER (WHERE order_id IS NULL) AS invalid_key_rows
+FROM order_item_feed
+UNION ALL
+SELECT 'pid02', count(DISTINCT file_name), count(*),
+       count(*) FILTER (WHERE order_id IS NULL OR {_day_first_sql('order_purchase_timestamp')} IS NULL),
+       count(*) FILTER (WHERE order_id IS NULL)
+FROM order_feed
+"""
+
+BATCH_INTERVAL_JOIN_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}, {ITEM_ROWS_CTE},
+current_items AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY k, order_item_id ORDER BY batch_id DESC, order_id) AS rn FROM valid_items)
+  WHERE rn = 1
+)
+SELECT i.k AS order_id, i.order_item_id, i.dl AS shipping_limit_date, o.pt AS order_purchase_timestamp
+FROM current_items i JOIN current_orders o ON i.k = o.k
+WHERE i.dl >= o.pt AND i.dl <= o.pt + INTERVAL 1 MINUTE
+"""

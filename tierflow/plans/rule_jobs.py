@@ -9,6 +9,8 @@ from tierflow.functions.rules import hash_value, number_format, strip_special_ch
 from tierflow.functions.timeparse import display_text, parse_day_first, parse_iso
 from tierflow.operators.quality import formatted_rows, quarantine_rows, stage
 from tierflow.plans.feeds import ORDER_ITEMS, ORDERS, FeedSpec
+from tierflow.plans.reference_sql import day_first as _day_first_sql
+from tierflow.plans.reference_sql import iso as _iso_sql
 from tierflow.session import use_utc
 from tierflow.sources.control import load_rules
 from tierflow.sources.feeds import read_table
@@ -175,3 +177,68 @@ def key_case_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
             )
         )
     return parts[0].unionByName(parts[1])
+
+
+# Reference SQL (DuckDB) for the rule and validation jobs.
+
+RULE_UPPER_SQL = """
+SELECT 'pid02' AS process_id, order_id, upper(order_id) AS order_id_upper FROM (SELECT DISTINCT order_id FROM order_feed)
+UNION ALL
+SELECT 'pid01' AS process_id, order_id, upper(order_id) AS order_id_upper FROM (SELECT DISTINCT order_id FROM order_item_feed)
+"""
+
+RULE_STRIP_SPECIAL_CHARS_SQL = r"""
+SELECT DISTINCT order_status, regexp_replace(order_status, '[^\p{L}\p{Nd} ]', '', 'g') AS order_status_clean
+FROM order_feed WHERE order_status IS NOT NULL
+"""
+
+RULE_HASH_COLUMN_SQL = """
+WITH cols AS (
+  SELECT DISTINCT col_name FROM column_rules WHERE process_id = 'pid02' AND active = 'y' AND convert_hash = 'y'
+),
+vals AS (
+  SELECT 'order_id' AS col_name, order_id AS value FROM order_feed
+  UNION SELECT 'customer_id', customer_id FROM order_feed
+  UNION SELECT 'order_status', order_status FROM order_feed
+  UNION SELECT 'order_purchase_timestamp', order_purchase_timestamp FROM order_feed
+)
+SELECT DISTINCT v.col_name, v.value, sha256(v.value) AS value_hash
+FROM vals v JOIN cols USING (col_name) WHERE v.value IS NOT NULL
+"""
+
+REQUIRED_NULL_CHECK_SQL = f"""
+SELECT order_id, order_purchase_timestamp, file_name,
+       CASE WHEN order_id IS NULL OR {_day_first_sql('order_purchase_timestamp')} IS NULL THEN 'invalid' ELSE 'silver' END AS _record_type
+FROM order_feed
+"""
+
+QUARANTINE_SPLIT_SQL = f"""
+SELECT order_id, customer_id, order_status, order_purchase_timestamp, file_name,
+       list_filter([CASE WHEN order_id IS NULL THEN 'order_id' END,
+                    CASE WHEN pt IS NULL THEN 'order_purchase_timestamp' END], lambda x: x IS NOT NULL) AS failed_columns
+FROM (SELECT *, {_day_first_sql('order_purchase_timestamp')} AS pt FROM order_feed)
+WHERE order_id IS NULL OR pt IS NULL
+"""
+
+APPLY_RULE_CHAIN_SQL = f"""
+SELECT upper(order_id) AS order_id, customer_id, order_status, pt AS order_purchase_timestamp,
+       strftime(pt, '%d-%b-%Y %H:%M:%S') AS order_purchase_timestamp_cnv, file_name
+FROM (SELECT *, {_day_first_sql('order_purchase_timestamp')} AS pt FROM order_feed)
+WHERE order_id IS NOT NULL AND pt IS NOT NULL
+"""
+
+RULE_FORMAT_DATETIME_SQL = f"""
+SELECT DISTINCT 'pid02' AS process_id, t AS event_time, strftime(t, '%d-%b-%Y %H:%M:%S') AS event_time_cnv
+FROM (SELECT {_day_first_sql('order_purchase_timestamp')} AS t FROM order_feed) WHERE t IS NOT NULL
+UNION ALL
+SELECT DISTINCT 'pid01', t, strftime(t, '%d-%b-%Y %H:%M:%S')
+FROM (SELECT {_iso_sql('shipping_limit_date')} AS t FROM order_item_feed) WHERE t IS NOT NULL
+"""
+
+KEY_CASE_COLLISIONS_SQL = """
+SELECT 'pid02' AS process_id, upper(order_id) AS order_key, list_sort(list(DISTINCT order_id)) AS spellings, count(*) AS rows
+FROM order_feed WHERE order_id IS NOT NULL GROUP BY 2 HAVING count(DISTINCT order_id) >= 2
+UNION ALL
+SELECT 'pid01', upper(order_id), list_sort(list(DISTINCT order_id)), count(*)
+FROM order_item_feed WHERE order_id IS NOT NULL GROUP BY 2 HAVING count(DISTINCT order_id) >= 2
+"""

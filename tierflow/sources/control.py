@@ -178,10 +178,10 @@ def load_rules(column_rules: DataFrame, process_id: str) -> RuleSet:
             _flag("convert_hash").alias("hashed"),
             ordered_rule_names("formatting_rules").alias("rules"),
         )
-        .distinct()
         .limit(MAX_CONTROL_ROWS + 1)
         .collect()
     )
+    rows = list({(r.col_name, r.key, r.required, r.hashed, tuple(r.rules) if r.rules is not None else None): r for r in rows}.values())
     if len(rows) > MAX_CONTROL_ROWS:
         raise ValueError("column rule table is too large to be a control table")
     chain: dict[str, tuple[str, ...]] = {}
