@@ -14,6 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tierflow.operators.storage import read_layer, write_partitions
 
+SINGLE_OPERATOR_CONF = "spark.sql.streaming.statefulOperator.allowMultiple"
+
 
 def dropped_by_watermark(query: StreamingQuery) -> list[tuple[int, int]]:
     """(micro-batch id, rows dropped as late) for every batch the query reports."""
@@ -46,14 +48,26 @@ def watermarked_counts(
     per batch as ``numRowsDroppedByWatermark``.
     """
     counts = stream.withWatermark(event_time, delay).groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
-    return (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(_partials_sink(out_path))
-        .option("checkpointLocation", checkpoint)
-        .queryName(query_name)
-        .trigger(availableNow=True)
-        .start()
-    )
+    spark = stream.sparkSession
+    # With one stateful operator, judge late rows against the watermark of all
+    # earlier micro-batches. Spark's default (built for chained stateful
+    # operators) uses the previous micro-batch's watermark, one batch behind.
+    previous = spark.conf.get(SINGLE_OPERATOR_CONF, None)
+    spark.conf.set(SINGLE_OPERATOR_CONF, "false")
+    try:
+        return (
+            counts.writeStream.outputMode("update")
+            .foreachBatch(_partials_sink(out_path))
+            .option("checkpointLocation", checkpoint)
+            .queryName(query_name)
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        if previous is None:
+            spark.conf.unset(SINGLE_OPERATOR_CONF)
+        else:
+            spark.conf.set(SINGLE_OPERATOR_CONF, previous)
 
 
 def final_counts(spark: SparkSession, out_path: str, keys: list[str]) -> DataFrame:
