@@ -9,6 +9,8 @@ read as NULL and no value is trimmed or re-cased.
 
 from __future__ import annotations
 
+import csv
+import io
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -238,6 +240,21 @@ def schema_from_inference(inferred: DataFrame) -> StructType:
 
 
 def header_columns(spark: SparkSession, path: str, sep: str | None = ",") -> list[str]:
-    """The header names of one file (reads only its first record)."""
-    return spark.read.options(**csv_options(sep)).csv(path).columns
+    """The header names of one file.
+
+    Only the first line is read, through the file system's own input stream
+    (decompressed by the codec its extension names), without a Spark job.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    stream = hpath.getFileSystem(conf).open(hpath)
+    try:
+        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(hpath)
+        source = codec.createInputStream(stream) if codec is not None else stream
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(source, "UTF-8"))
+        line = reader.readLine() or ""
+    finally:
+        stream.close()
+    return next(csv.reader(io.StringIO(line.lstrip("\ufeff")), delimiter=sep or ","), [])
 
