@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.operators.audit import audit_rows, file_counts
-from tierflow.operators.merge import current_from_changes, dedup_by_key
+from tierflow.operators.merge import current_from_changes, dedup_by_key, latest_per_key
 from tierflow.operators.quality import formatted_rows, missing_key_columns, quarantine_rows, stage
 from tierflow.operators.rollups import gold_from_partials, gold_partials
 from tierflow.operators.storage import FeedLayout, read_layer, write_partitions
@@ -68,6 +68,20 @@ def silver_changes(staged: DataFrame, spec: FeedSpec, rules: RuleSet, options: I
     return deduped.select(*rows.columns)
 
 
+def current_from_arrivals(
+    staged: DataFrame, spec: FeedSpec, rules: RuleSet, options: IngestOptions = IngestOptions()
+) -> DataFrame:
+    """Current silver straight from arrived rows, in one aggregation.
+
+    Taking the latest batch, then the latest file, then the preferred version
+    is one lexicographic maximum, so the per-batch dedup and the upsert fold
+    into a single shuffle on the key; the result equals upserting batch by batch.
+    """
+    rows = silver_rows(staged, rules, options)
+    order = [F.col("_batch_id"), F.col("_file_landed_at"), F.col("_filename"), *spec.preference()]
+    return latest_per_key(rows, feed_keys(spec, rules), order).select(*rows.columns)
+
+
 def process_arrivals(
     arrivals: DataFrame,
     files: DataFrame,

@@ -31,7 +31,6 @@ from tierflow.sources.csvfiles import (
     resolve,
     schema_from_inference,
     stream_feed_files,
-    stream_landed_files,
 )
 from tierflow.sources.feeds import read_table
 from tierflow.streaming import stateful

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from tierflow.operators.medallion import (
     IngestOptions,
     audit_log,
+    current_from_arrivals,
     current_silver,
     silver_changes,
     silver_rows,
 )
-from tierflow.operators.merge import current_from_changes
 from tierflow.operators.rollups import daily_count, gold_from_partials, gold_modes, gold_partials
 from tierflow.operators.storage import FeedLayout, read_layer
 from tierflow.plans.backfill import FeedInputs, backfill, keys_of, load_inputs, staged
@@ -48,7 +48,7 @@ ORDER_SILVER_COLUMNS = (
 
 def current_orders(inputs: FeedInputs, options: IngestOptions = IngestOptions()) -> DataFrame:
     """Current order silver computed from the arrived rows, without writing."""
-    return current_from_changes(silver_changes(staged(inputs), inputs.spec, inputs.rules, options), keys_of(inputs))
+    return current_from_arrivals(staged(inputs), inputs.spec, inputs.rules, options)
 
 
 def orders_silver_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def silver_upsert_keep_invalid(spark: SparkSession, tables_dir: str) -> DataFram
 
 def _item_silver(spark: SparkSession, tables_dir: str, spec) -> DataFrame:
     inputs = load_inputs(spark, tables_dir, spec)
-    return current_from_changes(silver_changes(staged(inputs), spec, inputs.rules), keys_of(inputs))
+    return current_from_arrivals(staged(inputs), spec, inputs.rules)
 
 
 def item_silver_upsert_by_order(spark: SparkSession, tables_dir: str) -> DataFrame:
