@@ -93,3 +93,7 @@ def test_keep_invalid_upsert_matches_reference_sql(spark, sf001):
     got = layer_jobs.silver_upsert_keep_invalid(spark, sf001)
     assert got.where("order_id IS NULL").count() == 1
     assert_same_rows(got, duckdb_rows(sf001, layer_jobs.SILVER_UPSERT_KEEP_INVALID_SQL), ignore=lambda r: r[0] is None)
+
+
+def test_silver_after_compaction_equals_batch_by_batch_upsert(spark, sf001):
+    assert_same_rows(layer_jobs.silver_compaction(spark, sf001), duckdb_rows(sf001, layer_jobs.ORDERS_SILVER_UPSERT_SQL))

@@ -23,6 +23,7 @@ from tierflow.operators.quality import formatted_rows, missing_key_columns, quar
 from tierflow.operators.rollups import gold_from_partials, gold_partials
 from tierflow.operators.storage import FeedLayout, read_layer, write_partitions
 from tierflow.plans.feeds import FeedSpec
+from tierflow.session import hadoop_list_dirs, hadoop_path_exists
 from tierflow.sources.control import FeedConfig, RuleSet
 
 ARRIVAL_COLUMNS = ("_filename", "_unique_id", "_execute_timestamp", "_record_type", "_file_landed_at", "_batch_id")
@@ -137,9 +138,57 @@ def _run_concurrently(actions: list, parallel: bool) -> None:
             f.result()
 
 
+SNAPSHOT_PREFIX = "upto="
+
+
+def latest_snapshot(spark: SparkSession, layout: FeedLayout) -> tuple[int, str] | None:
+    """(last batch folded in, path) of the newest silver snapshot, if any."""
+    batches = [
+        int(name[len(SNAPSHOT_PREFIX):])
+        for name in hadoop_list_dirs(spark, layout.silver_snapshots)
+        if name.startswith(SNAPSHOT_PREFIX) and name[len(SNAPSHOT_PREFIX):].isdigit()
+    ]
+    if not batches:
+        return None
+    upto = max(batches)
+    return upto, f"{layout.silver_snapshots}/{SNAPSHOT_PREFIX}{upto}"
+
+
+def _silver_as_of(spark: SparkSession, layout: FeedLayout, keys: tuple[str, ...], upto: int | None) -> DataFrame:
+    changes = read_layer(spark, layout.silver_changes)
+    if upto is not None:
+        changes = changes.where(F.col("_batch_id") <= upto)
+    snap = latest_snapshot(spark, layout)
+    if snap is not None and (upto is None or snap[0] <= upto):
+        base = spark.read.parquet(snap[1])
+        newer = changes.where(F.col("_batch_id") > snap[0])
+        changes = base.unionByName(newer, allowMissingColumns=True)
+    return current_from_changes(changes, keys)
+
+
 def current_silver(spark: SparkSession, layout: FeedLayout, keys: tuple[str, ...]) -> DataFrame:
-    """The current silver table: latest change per key across all batches."""
-    return current_from_changes(read_layer(spark, layout.silver_changes), keys)
+    """The current silver table: the newest snapshot upserted with every later change batch.
+
+    The filter on ``_batch_id`` prunes the change table's partitions, so a
+    read costs the snapshot plus the batches since it, not the whole history.
+    """
+    return _silver_as_of(spark, layout, keys, None)
+
+
+def compact_silver(spark: SparkSession, layout: FeedLayout, keys: tuple[str, ...], upto: int | None = None) -> str:
+    """Fold change batches up to ``upto`` (default: all) into a new snapshot folder.
+
+    The snapshot is written to a new folder named for its last batch and the
+    old one is left in place, since Spark cannot overwrite a table it reads.
+    """
+    changes = read_layer(spark, layout.silver_changes)
+    if upto is None:
+        upto = int(changes.agg(F.max("_batch_id")).first()[0])
+    target = f"{layout.silver_snapshots}/{SNAPSHOT_PREFIX}{upto}"
+    if hadoop_path_exists(spark, target):
+        return target
+    _silver_as_of(spark, layout, keys, upto).write.mode("errorifexists").parquet(target)
+    return target
 
 
 def gold_table(spark: SparkSession, layout: FeedLayout, date_col: str, mode: str = "accumulate") -> DataFrame:

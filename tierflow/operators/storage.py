@@ -83,6 +83,10 @@ class FeedLayout:
     def silver_changes(self) -> str:
         return self.path("silver_changes")
 
+    @property
+    def silver_snapshots(self) -> str:
+        return self.path("silver_snapshots")
+
     @property
     def gold_partials(self) -> str:
         return self.path("gold_partials")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tierflow.operators.medallion import (
     IngestOptions,
     audit_log,
+    compact_silver,
     current_from_arrivals,
     current_silver,
     silver_changes,
@@ -58,6 +59,19 @@ def orders_silver_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_silver(spark, layout, keys_of(inputs)).select(*ORDER_SILVER_COLUMNS)
 
 
+def silver_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert all orders batches, fold the first half into a snapshot, then read current silver.
+
+    Reads after compaction touch the snapshot plus the change batches since
+    it; the result equals silver upserted batch by batch.
+    """
+    inputs = load_inputs(spark, tables_dir, ORDERS)
+    layout = backfill(inputs, FeedLayout(new_run_root(spark, "orders_compaction"), inputs.feed.layer_base))
+    last = int(read_layer(spark, layout.silver_changes).agg(F.max("_batch_id")).first()[0])
+    compact_silver(spark, layout, keys_of(inputs), upto=last // 2)
+    return current_silver(spark, layout, keys_of(inputs)).select(*ORDER_SILVER_COLUMNS)
+
+
 def silver_upsert_keep_invalid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reference-compatible silver: invalid rows are upserted too, tagged, NULL keys matched null-safely."""
     inputs = load_inputs(spark, tables_dir, ORDERS)
