@@ -36,6 +36,7 @@ class IngestOptions:
     on_invalid: str = "quarantine"
     hash_columns: bool = False
     parallel_writes: bool = True
+    rebalance_writes: bool = False
 
 
 def feed_keys(spec: FeedSpec, rules: RuleSet) -> tuple[str, ...]:
@@ -102,7 +103,8 @@ def process_arrivals(
     """
     feed_keys(spec, rules)
     data_cols = [c for c in arrivals.columns if c not in ARRIVAL_COLUMNS]
-    write_partitions(arrivals.select(*data_cols, *ARRIVAL_COLUMNS), layout.bronze)
+    rebalance = options.rebalance_writes
+    write_partitions(arrivals.select(*data_cols, *ARRIVAL_COLUMNS), layout.bronze, rebalance=rebalance)
 
     staged = stage_arrivals(arrivals, spec, rules)
     writes = [(quarantine_rows(staged).withColumnRenamed("_failed_columns", "failed_columns"), layout.quarantine)]
@@ -117,11 +119,11 @@ def process_arrivals(
     # and cached, so the final audit write is a small projection.
     counts = file_counts(staged).persist()
     try:
-        _run_concurrently([lambda df=df, path=path: write_partitions(df, path) for df, path in writes] + [counts.count],
+        _run_concurrently([lambda df=df, path=path: write_partitions(df, path, rebalance=rebalance) for df, path in writes] + [counts.count],
                           options.parallel_writes)
         comment = f"missing key columns: {', '.join(missing)}" if missing else ""
         log = audit_rows(counts, files, feed.process_id, comment=comment)
-        write_partitions(log.drop("processid"), f"{layout.audit}/processid={feed.process_id}", ("batchID",))
+        write_partitions(log.drop("processid"), f"{layout.audit}/processid={feed.process_id}", ("batchID",), rebalance)
     finally:
         counts.unpersist()
     return steps

@@ -18,8 +18,17 @@ from pyspark.sql.types import StructType
 from tierflow.session import hadoop_delete, hadoop_path_exists
 
 
-def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str] = ("_batch_id",)) -> None:
-    """Replace exactly the partitions present in ``df``; leave all others."""
+def write_partitions(
+    df: DataFrame, path: str, partition_cols: Sequence[str] = ("_batch_id",), rebalance: bool = False
+) -> None:
+    """Replace exactly the partitions present in ``df``; leave all others.
+
+    ``rebalance`` asks adaptive execution to regroup rows by partition value
+    before writing, splitting large partitions and merging small ones, so a
+    write covering many batches produces few, well-sized files per partition.
+    """
+    if rebalance:
+        df = df.hint("rebalance", *partition_cols)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -58,8 +58,13 @@ def audit_files(files: DataFrame) -> DataFrame:
     return files.select("_batch_id", F.col("file_name").alias("_filename"), F.lit(None).cast("bigint").alias("file_size"))
 
 
-def backfill(inputs: FeedInputs, layout: FeedLayout, options: IngestOptions = IngestOptions()) -> FeedLayout:
-    """Write all layers of the feed for every landed file."""
+def backfill(inputs: FeedInputs, layout: FeedLayout, options: IngestOptions | None = None) -> FeedLayout:
+    """Write all layers of the feed for every landed file.
+
+    The writes span many batches, so they are rebalanced by batch id: few,
+    well-sized files per batch partition instead of one per task.
+    """
+    options = options or IngestOptions(rebalance_writes=True)
     arrivals = inputs.arrivals.persist()
     try:
         process_arrivals(arrivals, audit_files(inputs.files), inputs.spec, inputs.rules, inputs.feed, layout, options)

@@ -60,6 +60,8 @@ def ingest_job(
     use_utc(spark)
     feed = load_feed(read_table(spark, tables_dir, "feed_config"), process_id)
     check_preprocessing(spark, feed)
+    # Refuse a feed without key columns before any file is read.
+    feed_keys(spec or FEEDS[process_id], load_rules(read_table(spark, tables_dir, "column_rules"), process_id))
     return IngestJob(
         spark=spark,
         feed=feed,
