@@ -93,21 +93,21 @@ def process_arrivals(
     layout: FeedLayout,
     options: IngestOptions = IngestOptions(),
 ) -> dict[str, int]:
-    """Write bronze, then quarantine, silver changes and gold partials, then the audit rows.
+    """Write bronze, quarantine, silver changes and gold partials, then the audit rows.
 
     ``files`` lists the batch files (``_batch_id``, ``_filename``, ``file_size``)
-    so files without rows are audited too. Bronze is written first (it also
-    fills the cache of ``arrivals``); the three derived layers are independent
-    and are written by concurrent Spark jobs; the audit row comes last and so
-    marks the batch complete. Returns which steps ran.
+    so files without rows are audited too. When ``arrivals`` is cached it is
+    filled once; the four layer writes are independent and run as concurrent
+    Spark jobs; the audit row comes last and so marks the batch complete.
+    Returns which steps ran.
     """
     feed_keys(spec, rules)
     data_cols = [c for c in arrivals.columns if c not in ARRIVAL_COLUMNS]
     rebalance = options.rebalance_writes
-    write_partitions(arrivals.select(*data_cols, *ARRIVAL_COLUMNS), layout.bronze, rebalance=rebalance)
+    writes = [(arrivals.select(*data_cols, *ARRIVAL_COLUMNS), layout.bronze)]
 
     staged = stage_arrivals(arrivals, spec, rules)
-    writes = [(quarantine_rows(staged).withColumnRenamed("_failed_columns", "failed_columns"), layout.quarantine)]
+    writes.append((quarantine_rows(staged).withColumnRenamed("_failed_columns", "failed_columns"), layout.quarantine))
     steps = {"bronze": 1, "quarantine": 1, "silver": 0, "gold": 0, "audit": 1}
     missing = missing_key_columns(arrivals, rules.key_columns)
     if not missing:
@@ -115,6 +115,9 @@ def process_arrivals(
         writes.append((silver_changes(staged, spec, rules, options), layout.silver_changes))
         writes.append((gold_partials(silver_rows(staged, rules, options), gold_time), layout.gold_partials))
         steps["silver"] = steps["gold"] = 1
+    if arrivals.is_cached:
+        # Fill the batch cache once, so the concurrent writes below share it.
+        arrivals.count()
     # Per-file counts for the audit are computed alongside the layer writes
     # and cached, so the final audit write is a small projection.
     counts = file_counts(staged).persist()

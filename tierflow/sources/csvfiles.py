@@ -168,69 +168,76 @@ def _classify(v: Column) -> Column:
     )
 
 
+def landed_files(spark: SparkSession, directory: str, pattern: str) -> list[tuple[str, str]]:
+    """(path, base name) of every file matching ``pattern``, in arrival order then name.
+
+    The listing is a metadata-only scan (file contents are not read).
+    """
+    listing = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", pattern)
+        .load(directory)
+        .select("path", F.col("modificationTime").alias("mtime"), F.col("_metadata.file_name").alias("name"))
+        .orderBy("mtime", "name")
+        .collect()
+    )
+    return [(r.path, r.name) for r in listing]
+
+
 def infer_header_schemas(
     spark: SparkSession, directory: str, pattern: str, sep: str | None = ",", width: int = MAX_INFER_COLUMNS
 ) -> DataFrame:
-    """Scan every matching file once and infer each header column's type.
+    """Infer each header column's type over every file matching ``pattern``.
 
     Headers may differ between files (a feed can add a column). Each file's
-    first record is its header; every later record's values are paired with
-    those names and classified, and one aggregate per column name keeps the
-    narrowest type that holds all non-empty values: int < bigint < double, and
-    timestamp; any mix of numbers and times, or any other text, is string.
-    Returns ``column_name``, ``position`` (first appearance over files in
-    arrival order, then header order) and ``data_type``.
+    header line is read through the file system; files sharing a header are
+    scanned together, and one aggregate per header group classifies every
+    non-empty value, keeping the narrowest type that holds them all:
+    int < bigint < double, and timestamp; any mix of numbers and times, or any
+    other text, is string. Returns ``column_name``, ``position`` (first
+    appearance over files in arrival order, then header order) and ``data_type``.
     """
-    raw_schema = StructType([StructField(f"_c{i}", StringType()) for i in range(width)])
-    opts = dict(csv_options(sep), header="false")
-    raw = (
-        spark.read.options(**opts)
-        .option("pathGlobFilter", pattern)
-        .schema(raw_schema)
-        .csv(directory)
-        .select(
-            F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("_values"),
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_modification_time").alias("_mtime"),
-            F.col("_metadata.file_name").alias("_name"),
-            F.monotonically_increasing_id().alias("_seq"),
-        )
-    )
-    first = raw.groupBy("_path").agg(F.min("_seq").alias("_header_seq"))
-    tagged = raw.join(first, "_path")
-    headers = tagged.where(F.col("_seq") == F.col("_header_seq")).select(
-        "_path", "_mtime", "_name", F.col("_values").alias("_header")
-    )
-    # Per file: (file order, header position, column name).
-    file_order = Window.orderBy("_mtime", "_name")
-    header_cols = headers.withColumn("_file_pos", F.row_number().over(file_order)).select(
-        "_path", "_file_pos", F.posexplode("_header").alias("_pos", "column_name")
-    ).where(F.col("column_name").isNotNull())
-    positions = header_cols.groupBy("column_name").agg(F.min(F.struct("_file_pos", "_pos")).alias("_first"))
-
-    values = tagged.where(F.col("_seq") != F.col("_header_seq")).select(
-        "_path", F.posexplode("_values").alias("_pos", "value")
-    ).where(F.col("value").isNotNull())
-    named = values.join(header_cols.select("_path", "_pos", "column_name"), ["_path", "_pos"])
-    rank = _classify(F.col("value"))
-    ranks = named.groupBy("column_name").agg(
-        F.max(F.when(rank < 3, rank)).alias("_numeric"),
-        F.max(rank == 3).alias("_time"),
-        F.max(rank == 4).alias("_text"),
-    )
-    types = F.array(*[F.lit(t) for t in TYPE_ORDER])
-    data_type = (
-        F.when(F.col("_text") | (F.col("_numeric").isNotNull() & F.col("_time")), F.lit("string"))
-        .when(F.col("_time"), F.lit("timestamp"))
-        .otherwise(F.element_at(types, F.col("_numeric") + 1))
-    )
-    out = positions.join(ranks, "column_name", "left").select(
-        "column_name", "_first", F.coalesce(data_type, F.lit("string")).alias("data_type")
-    )
-    order = Window.orderBy(F.col("_first"))
-    return out.select(
-        "column_name", F.row_number().over(order).cast("int").alias("position"), "data_type"
-    )
+    groups: dict[tuple[str, ...], list[str]] = {}
+    order: list[str] = []
+    for path, _ in landed_files(spark, directory, pattern):
+        header = tuple(header_columns(spark, path, sep)[:width])
+        groups.setdefault(header, []).append(path)
+        order.extend(c for c in header if c not in order)
+    numeric: dict[str, int] = {}
+    timey: dict[str, bool] = {}
+    texty: dict[str, bool] = {}
+    for header, paths in groups.items():
+        names = [c for c in header if c]
+        if not names:
+            continue
+        schema = StructType([StructField(c, StringType()) for c in names])
+        rows = spark.read.options(**csv_options(sep)).schema(schema).csv(paths)
+        aggs = []
+        for n, c in enumerate(names):
+            rank = F.when(F.col(c).isNotNull(), _classify(F.col(c)))
+            aggs += [
+                F.max(F.when(rank < 3, rank)).alias(f"n{n}"),
+                F.max(rank == 3).alias(f"t{n}"),
+                F.max(rank == 4).alias(f"s{n}"),
+            ]
+        stats = rows.agg(*aggs).first()
+        for n, c in enumerate(names):
+            if stats[f"n{n}"] is not None:
+                numeric[c] = max(numeric.get(c, 0), int(stats[f"n{n}"]))
+            timey[c] = timey.get(c, False) or bool(stats[f"t{n}"])
+            texty[c] = texty.get(c, False) or bool(stats[f"s{n}"])
+    out = []
+    for pos, c in enumerate(order, start=1):
+        if texty.get(c) or (c in numeric and timey.get(c)):
+            data_type = "string"
+        elif timey.get(c):
+            data_type = "timestamp"
+        elif c in numeric:
+            data_type = TYPE_ORDER[numeric[c]]
+        else:
+            data_type = "string"
+        out.append((c, pos, data_type))
+    return spark.createDataFrame(out, "column_name string, position int, data_type string")
 
 
 def schema_from_inference(inferred: DataFrame) -> StructType:
