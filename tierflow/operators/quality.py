@@ -4,7 +4,7 @@ Times are parsed first, once. A row is invalid when any required column, or
 any key column, is NULL after parsing, or when a key column is missing from
 the batch altogether; ``_failed_columns`` names the checks that failed. Invalid
 rows are written aside to a quarantine table by default; ``on_invalid="keep"``
-passes them on tagged, as a reference-compatible mode.
+passes them on tagged instead, for consumers that want every arrival in silver.
 """
 
 from __future__ import annotations

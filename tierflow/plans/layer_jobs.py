@@ -73,7 +73,7 @@ def silver_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_upsert_keep_invalid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reference-compatible silver: invalid rows are upserted too, tagged, NULL keys matched null-safely."""
+    """Silver in keep-invalid mode: invalid rows are upserted too, tagged, NULL keys matched null-safely."""
     inputs = load_inputs(spark, tables_dir, ORDERS)
     current = current_orders(inputs, IngestOptions(on_invalid="keep"))
     return current.select("order_id", "order_status", "order_purchase_timestamp", "_filename", "_record_type")
