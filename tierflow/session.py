@@ -57,3 +57,10 @@ def hadoop_list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
+
+
+def hadoop_mkdirs(spark: SparkSession, path: str) -> None:
+    """Create ``path`` (and parents) if it does not exist."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
