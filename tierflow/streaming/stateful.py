@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierflow.operators.storage import read_layer, write_partitions
+from tierflow.session import hadoop_mkdirs
+from tierflow.streaming.replay import replay_in_time_order
 
 SINGLE_OPERATOR_CONF = "spark.sql.streaming.statefulOperator.allowMultiple"
 
@@ -77,24 +79,29 @@ def final_counts(spark: SparkSession, out_path: str, keys: list[str]) -> DataFra
 
 
 def count_per_day_through_watermark(
-    spark: SparkSession, rows: DataFrame, root: str, delay: str = "2 minutes"
+    spark: SparkSession, rows: DataFrame, root: str, delay: str = "2 minutes", replay_unit: str = "quarter"
 ) -> tuple[DataFrame, int]:
-    """Replay ``rows`` (column ``event_time``) as a stream into a watermarked per-day count.
+    """Replay ``rows`` (column ``event_time``) in ascending time into a watermarked per-day count.
 
-    The existing rows are admitted as one micro-batch, so none can fall behind
-    the watermark; returns (``day``, ``rows``) and the number dropped as late.
+    Rows are admitted slice by slice (``replay_unit``), oldest first, one
+    micro-batch per slice; returns (``day``, ``rows``) and the number of rows
+    the watermark dropped, which is zero for an ordered replay.
     """
     replay = f"{root}/replay"
-    rows.select("event_time").write.mode("errorifexists").parquet(replay)
+    hadoop_mkdirs(spark, replay)
     stream = spark.readStream.schema("event_time timestamp").parquet(replay)
     per_time = stream.withColumn("day", F.to_date("event_time"))
-    query = watermarked_counts(per_time, ["day", "event_time"], "event_time", f"{root}/counts", f"{root}/_checkpoints/counts", delay)
-    query.awaitTermination()
-    dropped = sum(d for _, d in dropped_by_watermark(query))
+    report = replay_in_time_order(
+        [(rows.select("event_time"), "event_time", replay)],
+        lambda: watermarked_counts(
+            per_time, ["day", "event_time"], "event_time", f"{root}/counts", f"{root}/_checkpoints/counts", delay
+        ),
+        replay_unit,
+    )
     counts = final_counts(spark, f"{root}/counts", ["day", "event_time"]).groupBy("day").agg(
         F.sum("count").cast("bigint").alias("rows")
     )
-    return counts, dropped
+    return counts, report.dropped_rows
 
 
 def first_arrival_per_key(stream: DataFrame, keys: list[str]) -> DataFrame:
