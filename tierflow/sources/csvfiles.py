@@ -13,9 +13,17 @@ import csv
 import io
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, _parse_datatype_string
+from pyspark.sql.types import (
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from tierflow.sources.control import FeedConfig
 
@@ -27,6 +35,13 @@ STREAM_MAX_FILE_AGE = "36500d"
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
 
 TYPE_ORDER = ("int", "bigint", "double", "timestamp", "string")
+SPARK_TYPES = {
+    "int": IntegerType(),
+    "bigint": LongType(),
+    "double": DoubleType(),
+    "timestamp": TimestampType(),
+    "string": StringType(),
+}
 
 
 def csv_options(sep: str | None = ",") -> dict[str, str]:
@@ -243,7 +258,7 @@ def infer_header_schemas(
 def schema_from_inference(inferred: DataFrame) -> StructType:
     """Collect the (small) per-column result into a StructType."""
     rows = inferred.orderBy("position").limit(MAX_INFER_COLUMNS).collect()
-    return StructType([StructField(r.column_name, _parse_datatype_string(r.data_type)) for r in rows])
+    return StructType([StructField(r.column_name, SPARK_TYPES[r.data_type]) for r in rows])
 
 
 def header_columns(spark: SparkSession, path: str, sep: str | None = ",") -> list[str]:
