@@ -1,0 +1 @@
+"""DataFrame -> DataFrame steps shared by the batch and streaming paths."""

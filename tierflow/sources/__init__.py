@@ -1,0 +1 @@
+"""Control tables, landing listings, feed tables and CSV file sources."""

@@ -1,0 +1 @@
+"""Streaming jobs: medallion ingest, stream joins, ordered replay and stateful steps."""
