@@ -15,8 +15,11 @@ from tierflow.llm.tables import documents
 from tierflow.session import new_run_root
 
 FILES_PER_BATCH = 1000
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Many small stores: each would reserve several megabytes of disk ahead.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def _digest(text) -> F.Column:
@@ -33,8 +36,9 @@ def update_state(spark: SparkSession, digests_path: str, schema, root: str) -> D
     def write(updated: DataFrame, batch: int) -> None:
         updated.write.mode("overwrite").option("compression", "zstd").parquet(f"{root}/updated/batch={batch}")
 
-    before = spark.conf.get(_PROVIDER)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in _STATE_STORE}
+    for key, value in _STATE_STORE.items():
+        spark.conf.set(key, value)
     try:
         arrived = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(digests_path)
         seen = arrived.groupBy("text_sha256").agg(
@@ -49,7 +53,8 @@ def update_state(spark: SparkSession, digests_path: str, schema, root: str) -> D
         )
         query.awaitTermination()
     finally:
-        spark.conf.set(_PROVIDER, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     kind = "text_sha256 string, keeper struct<doc_id: {}, file: string>, group_size long, batch int"
     updates = spark.read.schema(kind.format(schema["doc_id"].dataType.simpleString())).parquet(f"{root}/updated")
     return updates.groupBy("text_sha256").agg(F.max("keeper").alias("keeper"), F.max("group_size").alias("group_size"))
