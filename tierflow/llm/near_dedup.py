@@ -75,28 +75,29 @@ def _commonness(counts: DataFrame) -> np.ndarray:
     return levels
 
 
-def _prefixes(batches: Iterator[pa.RecordBatch], width: int, percent: int, levels: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The first shingles of each document under three orders."""
+def _prefix(found: np.ndarray, percent: int, levels: np.ndarray, order: int) -> np.ndarray:
+    """The first shingles of a set in one of the orders: those with the lowest commonness, then by hash."""
+    n = len(found) - -(-percent * len(found) // 100) + 1 if len(found) else 0
+    level = levels[found % np.uint64(_SLOTS)].astype(np.uint64) << np.uint64(58)
+    key = level | mix(found ^ np.uint64(order)) >> np.uint64(6)
+    return np.partition(key, n - 1)[:n] if n < len(key) else key
+
+
+def _first_prefixes(batches: Iterator[pa.RecordBatch], width: int, percent: int, levels: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        columns: list[list] = [[], [], []]
-        for text in batch.column("text").to_pylist():
-            found = shingle_set((text or "").encode(), width)
-            n = len(found) - -(-percent * len(found) // 100) + 1 if len(found) else 0
-            level = levels[found % np.uint64(_SLOTS)].astype(np.uint64) << np.uint64(58)
-            for order, column in enumerate(columns):
-                spread = mix(found ^ np.uint64(order)) if order else found
-                key = level | spread >> np.uint64(6)
-                if n < len(key):
-                    key = np.partition(key, n - 1)[:n]
-                column.append(np.sort(key).view(np.int64) if not order else key.astype(np.int32))
-        kinds = [pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32())]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds))], ["doc_id", "first", "second", "third"])
-
-
-def _whole_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+        sets = [shingle_set((text or "").encode(), width) for text in batch.column("text").to_pylist()]
+        prefixes = [np.sort(_prefix(found, percent, levels, 0)).view(np.int64) for found in sets]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(prefixes, pa.list_(pa.int64()))], ["doc_id", "prefix"])
+
+
+def _whole_sets(batches: Iterator[pa.RecordBatch], width: int, percent: int, levels: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Whole sets, with their prefixes under the other orders."""
     for batch in batches:
-        sets = [shingle_set((text or "").encode(), width).view(np.int64) for text in batch.column("text").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
+        sets = [shingle_set((text or "").encode(), width) for text in batch.column("text").to_pylist()]
+        columns = [[_prefix(found, percent, levels, order).astype(np.int32) for found in sets] for order in (1, 2)]
+        columns = [pa.array(column, pa.list_(pa.int32())) for column in columns]
+        whole = pa.array([found.view(np.int64) for found in sets], pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns, whole], ["doc_id", "second", "third", "shingles"])
 
 
 def _similar(common: Column, a: Column, b: Column, percent: int) -> Column:
@@ -129,30 +130,26 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     groups = stored(groups, "equal-sets")
 
     levels = spark.sparkContext.broadcast(_commonness(measured))
-    prefixes = stored(
-        texts.mapInArrow(
-            lambda b: _prefixes(b, width, percent, levels.value),
-            f"doc_id {kind}, first array<bigint>, second array<int>, third array<int>",
-        ),
-        "prefixes",
-    )
+    prefixes = texts.mapInArrow(lambda b: _first_prefixes(b, width, percent, levels.value), f"doc_id {kind}, prefix array<bigint>")
 
-    # Where the shingles of the first order lie in the prefixes, if more than one set has them.
+    # Where the shingles of a prefix lie in it, if more than one set has them.
     sets = groups.select(F.col("same_as").alias("doc_id"), "n")
-    places = prefixes.select("doc_id", F.posexplode("first").alias("place", "shingle")).join(sets, "doc_id")
+    places = stored(prefixes.join(sets, "doc_id"), "prefixes").select("doc_id", "n", F.posexplode("prefix").alias("place", "shingle"))
     shared = places.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1").select("shingle")
     places = stored(places.join(shared, "shingle"), "shared-shingles")
 
+    needed = texts.join(places.select("doc_id").distinct(), "doc_id", "left_semi")
+    whole = needed.mapInArrow(
+        lambda b: _whole_sets(b, width, percent, levels.value), f"doc_id {kind}, second array<int>, third array<int>, shingles array<bigint>"
+    )
+    whole = stored(whole, "whole-sets")
+
     def verified(pairs: DataFrame) -> DataFrame:
         """Those pairs ``doc_id_a, doc_id_b`` that pass the other orders and whose whole sets are similar."""
-        filters = prefixes.select("doc_id", "second", "third")
+        filters, sets = whole.drop("shingles"), whole.select("doc_id", "shingles")
         passed = pairs.join(_as(filters, "a"), "doc_id_a").join(_as(filters, "b"), "doc_id_b")
         passed = passed.where(F.arrays_overlap("second_a", "second_b") & F.arrays_overlap("third_a", "third_b"))
-        passed = stored(passed.select("doc_id_a", "doc_id_b"), "candidates")
-        needed = passed.select(F.explode(F.array("doc_id_a", "doc_id_b")).alias("doc_id")).distinct()
-        whole = texts.join(needed, "doc_id", "left_semi").mapInArrow(lambda b: _whole_sets(b, width), f"doc_id {kind}, shingles array<bigint>")
-        whole = stored(whole, "whole-sets")
-        compared = passed.join(_as(whole, "a"), "doc_id_a").join(_as(whole, "b"), "doc_id_b")
+        compared = passed.select("doc_id_a", "doc_id_b").join(_as(sets, "a"), "doc_id_a").join(_as(sets, "b"), "doc_id_b")
         common = F.size(F.array_intersect("shingles_a", "shingles_b"))
         return compared.where(_similar(common, F.size("shingles_a"), F.size("shingles_b"), percent)).select("doc_id_a", "doc_id_b")
 
