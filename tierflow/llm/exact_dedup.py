@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.llm.tables import documents
+from tierflow.llm.tables import documents, stored
 from tierflow.session import new_run_root
 
 FILES_PER_BATCH = 1000
@@ -77,7 +77,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     if digests.isEmpty():
         return digests.selectExpr("doc_id", "doc_id keep_id", "0L group_size", "true kept", "text_sha256")
 
-    groups = update_state(spark, f"{root}/digests", digests.schema, root)
+    groups = stored(update_state(spark, f"{root}/digests", digests.schema, root), "digest-groups")
     hits = groups.where("group_size > 1").select("text_sha256")
     texts = docs.select(_digest(F.col("text")).alias("text_sha256"), F.coalesce("text", F.lit("")).alias("text"))
     compared = texts.join(hits, "text_sha256").groupBy("text_sha256").agg((F.min("text") == F.max("text")).alias("same"))

@@ -106,8 +106,9 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text")
     runs = stored(texts.mapInArrow(hashed, f"doc_id {kind}, run long, first int, last int"), "sentence-runs")
     repeated = runs.groupBy("run").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first")).alias("original"))
-    again = runs.join(repeated.where("n > 1"), "run").where(F.struct("doc_id", "first") != F.col("original"))
-    by_document = stored(again.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("runs")), "repeated-runs")
+    repeated = stored(repeated.where("n > 1").drop("n"), "repeated-runs")
+    again = runs.join(repeated, "run").where(F.struct("doc_id", "first") != F.col("original"))
+    by_document = stored(again.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("runs")), "runs-by-document")
     return texts.join(by_document, "doc_id", "left").mapInArrow(
         cleaned, f"doc_id {kind}, text string, n_sentences long, removed array<struct<start: bigint, end: bigint>>"
     )
