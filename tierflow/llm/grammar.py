@@ -26,7 +26,7 @@ from tierflow.session import new_run_root
 END_ID = 2
 SHARD_IDS = 1 << 20
 MIN_PAIRS = 256
-_SLOTS = 1 << 20
+_SLOTS = 1 << 16
 _SHARD = "part long, place long, n_ids long, doc_ids array<{}>, ends array<long>, first_rule long, rules binary, expansions binary, symbols binary"
 
 
