@@ -78,9 +78,9 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         return digests.selectExpr("doc_id", "doc_id keep_id", "0L group_size", "true kept", "text_sha256")
 
     groups = stored(update_state(spark, f"{root}/digests", digests.schema, root), "digest-groups")
-    hits = groups.where("group_size > 1").select("text_sha256")
+    hits = stored(groups.where("group_size > 1").select(F.xxhash64("text_sha256").alias("hit")), "repeated-digests")
     texts = docs.select(_digest(F.col("text")).alias("text_sha256"), F.coalesce("text", F.lit("")).alias("text"))
-    compared = texts.join(hits, "text_sha256").groupBy("text_sha256").agg((F.min("text") == F.max("text")).alias("same"))
+    compared = texts.join(hits, F.xxhash64("text_sha256") == hits["hit"], "left_semi").groupBy("text_sha256").agg((F.min("text") == F.max("text")).alias("same"))
     groups = groups.join(compared, "text_sha256", "left")
     keep_id = F.when(F.coalesce("same", F.lit(True)), F.col("keeper.doc_id")).otherwise(
         F.raise_error(F.concat(F.lit("different texts share the digest "), F.col("text_sha256")))
@@ -92,10 +92,17 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def without_duplicates(docs: DataFrame) -> DataFrame:
     """The documents that stay, one of each text, with the columns of ``docs``."""
-    kept = exact_duplicates(docs).where("kept").groupBy(F.col("doc_id").alias("_id")).agg(F.count("*").alias("_rows"))
-    rows = docs.join(kept, docs["doc_id"].eqNullSafe(kept["_id"]))
-    once, repeated = rows.where("_rows = 1"), rows.where("_rows > 1").dropDuplicates(["doc_id", "text"])
-    return once.select(*docs.columns).unionByName(repeated.select(*docs.columns))
+    found = stored(exact_duplicates(docs), "exact-duplicates")
+    same = F.xxhash64(_digest(F.col("text")))
+    dropped = stored(found.where("not kept").select(F.col("doc_id").alias("_id"), F.xxhash64("text_sha256").alias("_digest")), "dropped")
+    left = docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_id"]) & (same == dropped["_digest"]), "left_anti")
+
+    # Rows that share id and text: few, if any.
+    again = found.where("kept").groupBy(F.col("doc_id").alias("_id")).count().where("count > 1").select("_id")
+    if again.isEmpty():
+        return left
+    repeated = left["doc_id"].eqNullSafe(again["_id"])
+    return left.join(again, repeated, "left_anti").unionByName(left.join(again, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierflow.llm.components import components
@@ -134,11 +134,12 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
 
     # Where the shingles of a prefix lie in it, if more than one set has them.
     sets = groups.select(F.col("same_as").alias("doc_id"), "n")
-    places = stored(prefixes.join(sets, "doc_id"), "prefixes").select("doc_id", "n", F.posexplode("prefix").alias("place", "shingle"))
-    shared = places.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1").select("shingle")
-    places = stored(places.join(shared, "shingle"), "shared-shingles")
+    prefixes = stored(prefixes.join(sets.select("doc_id"), "doc_id"), "prefixes")
+    places = prefixes.select("doc_id", F.posexplode("prefix").alias("place", "shingle"))
+    shared = places.withColumn("sets", F.count("*").over(Window.partitionBy("shingle"))).where("sets > 1").drop("sets")
+    places = stored(stored(shared, "shared-shingles").join(sets, "doc_id"), "shared-shingles")
 
-    needed = texts.join(places.select("doc_id").distinct(), "doc_id", "left_semi")
+    needed = texts.join(stored(places.select("doc_id").distinct(), "documents-to-compare"), "doc_id", "left_semi")
     whole = needed.mapInArrow(
         lambda b: _whole_sets(b, width, percent, levels.value), f"doc_id {kind}, second array<int>, third array<int>, shingles array<bigint>"
     )
