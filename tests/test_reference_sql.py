@@ -7,7 +7,10 @@ import os
 import pytest
 
 from tests.helpers import assert_same_rows, duckdb_rows
+from tierflow.operators.medallion import feed_keys
 from tierflow.plans import check_jobs, control_jobs, layer_jobs, rule_jobs
+from tierflow.plans.feeds import ORDER_ITEMS_BY_ORDER, ORDERS
+from tierflow.sources.control import RuleSet
 
 CASES = [
     (control_jobs.active_feed_lookup, control_jobs.ACTIVE_FEED_LOOKUP_SQL),
@@ -45,14 +48,13 @@ CASES = [
 ]
 
 
-# In the odd tables the orders feed's order_id rule has no process id, so the
-# orders feed has no configured key there; jobs that follow that rule are
-# compared on sf0.01 only (see test_orders_feed_without_key_rule_is_refused).
+# In the odd tables the orders feed's order_id rule has no process id. The feed's
+# own description then supplies key, required columns and upper-casing.
 ODD_TABLES_CASES = {
     "active_feed_lookup", "column_rule_lookup", "parse_timestamp", "cast_shipping_limit", "distinct_rows",
     "rule_upper", "rule_strip_special_chars", "rule_hash_column", "rule_format_datetime", "key_case_collisions",
     "item_silver_upsert_by_order", "item_silver_upsert_composite", "dedup_by_key", "min_records_check",
-    "feed_latency_check", "orphan_items_check", "resent_file_detection",
+    "gold_count_replace", "gold_mode_difference", "feed_latency_check", "orphan_items_check", "resent_file_detection",
 }
 
 
@@ -82,10 +84,11 @@ def test_job_matches_reference_sql_on_odd_tables(spark, job, sql):
     assert_same_rows(got, want)
 
 
-def test_orders_feed_without_key_rule_is_refused(spark):
-    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+def test_feed_without_any_key_is_refused():
+    rules = RuleSet("new", (), (), ())
     with pytest.raises(ValueError, match="no key columns"):
-        layer_jobs.orders_silver_upsert(spark, tables_dir)
+        feed_keys(ORDER_ITEMS_BY_ORDER, ORDER_ITEMS_BY_ORDER.complete(rules))
+    assert feed_keys(ORDERS, ORDERS.complete(rules)) == ("order_id",)
 
 
 def test_keep_invalid_upsert_matches_reference_sql(spark, sf001):

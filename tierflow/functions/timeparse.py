@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 # Day-first purchase text: two-digit day and month, four-digit year, a 24-hour
 # clock and optional seconds.
-DAY_FIRST_SHAPE = r"^[0-9]{2}-[0-9]{2}-[0-9]{4} [0-9]{2}:[0-9]{2}(:[0-9]{2})?$"
+DAY_FIRST_SHAPE = r"^[0-9]{2}-[0-9]{2}-[0-9]{4} [0-9]{2}:[0-9]{2}(:[0-9]{2})?\z"
 DAY_FIRST_WITH_SECONDS = "dd-MM-yyyy HH:mm:ss"
 DAY_FIRST_WITHOUT_SECONDS = "dd-MM-yyyy HH:mm"
 
 # ISO deadline text: space or T between date and time, optional 1-6 digit fraction.
-ISO_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+ISO_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 DISPLAY_PATTERN = "dd-MMM-yyyy HH:mm:ss"
 
@@ -44,12 +44,10 @@ def parse_iso(c: Column | str) -> Column:
     return F.when(c.rlike(ISO_SHAPE), F.regexp_replace(c, "T", " ").try_cast("timestamp"))
 
 
-def as_timestamp(c: Column | str, data_type: str) -> Column:
-    """Leave timestamps alone; read anything else as ISO text."""
-    c = _col(c)
-    if data_type == "timestamp":
-        return c
-    return parse_iso(c.cast("string"))
+def parse_any(c: Column | str) -> Column:
+    """A timestamp as it is, or text in the day-first or the ISO form."""
+    text = _col(c).cast("string")
+    return F.coalesce(parse_day_first(text), parse_iso(text))
 
 
 def display_text(c: Column | str, pattern: str = DISPLAY_PATTERN) -> Column:
@@ -60,4 +58,5 @@ def display_text(c: Column | str, pattern: str = DISPLAY_PATTERN) -> Column:
 PARSERS = {
     "day_first": parse_day_first,
     "iso": parse_iso,
+    "any": parse_any,
 }

@@ -12,7 +12,7 @@ LINEAGE_COLUMNS = ("_filename", "_unique_id", "_execute_timestamp", "_record_typ
 
 def batch_time() -> datetime:
     """The processing time stamped on a batch: one value for all its rows."""
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    return datetime.now(timezone.utc)
 
 
 def add_lineage(df: DataFrame, file_name: Column, processed_at: Column, id_prefix: str = "") -> DataFrame:

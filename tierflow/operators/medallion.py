@@ -92,6 +92,7 @@ def process_arrivals(
     feed: FeedConfig,
     layout: FeedLayout,
     options: IngestOptions = IngestOptions(),
+    batch_id: int | None = None,
 ) -> dict[str, int]:
     """Write bronze, quarantine, silver changes and gold partials, then the audit rows.
 
@@ -99,8 +100,10 @@ def process_arrivals(
     so files without rows are audited too. When ``arrivals`` is cached it is
     filled once; the four layer writes are independent and run as concurrent
     Spark jobs; the audit row comes last and so marks the batch complete.
-    Returns which steps ran.
+    With ``batch_id`` all arrivals are of that batch, whose earlier rows are
+    replaced in every layer even where it has none now. Returns which steps ran.
     """
+    rules = spec.complete(rules)
     feed_keys(spec, rules)
     data_cols = [c for c in arrivals.columns if c not in ARRIVAL_COLUMNS]
     rebalance = options.rebalance_writes
@@ -122,7 +125,7 @@ def process_arrivals(
     # and cached, so the final audit write is a small projection.
     counts = file_counts(staged).persist()
     try:
-        _run_concurrently([lambda df=df, path=path: write_partitions(df, path, rebalance=rebalance) for df, path in writes] + [counts.count],
+        _run_concurrently([lambda df=df, path=path: write_partitions(df, path, rebalance=rebalance, batch_id=batch_id) for df, path in writes] + [counts.count],
                           options.parallel_writes)
         comment = f"missing key columns: {', '.join(missing)}" if missing else ""
         log = audit_rows(counts, files, feed.process_id, comment=comment)
@@ -146,12 +149,17 @@ def _run_concurrently(actions: list, parallel: bool) -> None:
 SNAPSHOT_PREFIX = "upto="
 
 
+def _is_finished(spark: SparkSession, snapshot: str) -> bool:
+    """Spark marks a folder that it has written completely."""
+    return hadoop_path_exists(spark, f"{snapshot}/_SUCCESS")
+
+
 def latest_snapshot(spark: SparkSession, layout: FeedLayout) -> tuple[int, str] | None:
     """(last batch folded in, path) of the newest silver snapshot, if any."""
     batches = [
         int(name[len(SNAPSHOT_PREFIX):])
         for name in hadoop_list_dirs(spark, layout.silver_snapshots)
-        if name.startswith(SNAPSHOT_PREFIX) and name[len(SNAPSHOT_PREFIX):].isdigit()
+        if name.startswith(SNAPSHOT_PREFIX) and name[len(SNAPSHOT_PREFIX):].isdigit() and _is_finished(spark, f"{layout.silver_snapshots}/{name}")
     ]
     if not batches:
         return None
@@ -190,9 +198,9 @@ def compact_silver(spark: SparkSession, layout: FeedLayout, keys: tuple[str, ...
     if upto is None:
         upto = int(changes.agg(F.max("_batch_id")).first()[0])
     target = f"{layout.silver_snapshots}/{SNAPSHOT_PREFIX}{upto}"
-    if hadoop_path_exists(spark, target):
+    if _is_finished(spark, target):
         return target
-    _silver_as_of(spark, layout, keys, upto).write.mode("errorifexists").parquet(target)
+    _silver_as_of(spark, layout, keys, upto).write.mode("overwrite").parquet(target)
     return target
 
 

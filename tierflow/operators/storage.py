@@ -19,14 +19,20 @@ from tierflow.session import hadoop_delete, hadoop_path_exists
 
 
 def write_partitions(
-    df: DataFrame, path: str, partition_cols: Sequence[str] = ("_batch_id",), rebalance: bool = False
+    df: DataFrame, path: str, partition_cols: Sequence[str] = ("_batch_id",), rebalance: bool = False, batch_id: int | None = None
 ) -> None:
     """Replace exactly the partitions present in ``df``; leave all others.
 
+    With ``batch_id`` every row is of that batch. Its partition is then replaced
+    even by no rows, so that a redone batch leaves nothing of its first attempt.
+
     ``rebalance`` asks adaptive execution to regroup rows by partition value
     before writing, splitting large partitions and merging small ones, so a
     write covering many batches produces few, well-sized files per partition.
     """
+    if batch_id is not None:
+        df.drop("_batch_id").write.mode("overwrite").parquet(f"{path}/_batch_id={batch_id}")
+        return
     if rebalance:
         df = df.hint("rebalance", *partition_cols)
     (

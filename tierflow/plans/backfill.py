@@ -36,7 +36,7 @@ class FeedInputs:
 def load_inputs(spark: SparkSession, tables_dir: str, spec: FeedSpec, rules_pid: str | None = None) -> FeedInputs:
     use_utc(spark)
     feed = load_feed(read_table(spark, tables_dir, "feed_config"), spec.process_id)
-    rules = load_rules(read_table(spark, tables_dir, "column_rules"), rules_pid or spec.process_id)
+    rules = spec.complete(load_rules(read_table(spark, tables_dir, "column_rules"), rules_pid or spec.process_id))
     files = feed_files(read_table(spark, tables_dir, "landing_files"), spec.process_id)
     rows = read_table(spark, tables_dir, spec.table)
     return FeedInputs(spec, feed, rules, files, table_arrivals(rows, files, spec))

@@ -17,6 +17,7 @@ from tierflow.plans.feeds import ORDER_ITEMS, ORDERS
 from tierflow.plans.reference_sql import day_first as _day_first_sql
 from tierflow.plans.reference_sql import iso as _iso_sql
 from tierflow.session import use_utc
+from tierflow.sources.csvfiles import NUMBER_SHAPE
 from tierflow.sources.control import active_feed_lookup
 from tierflow.sources.feeds import read_table
 
@@ -65,7 +66,7 @@ def feed_latency_check(spark: SparkSession, tables_dir: str, as_of: datetime = D
     )
     j = feeds.join(limits, "process_id").join(landed, "process_id", "left")
     hours = (F.unix_micros(now) - F.unix_micros(F.col("last_landed_at"))) / F.lit(3_600_000_000.0)
-    limit = F.col("max_latency_hours").try_cast("double")
+    limit = F.when(F.trim("max_latency_hours").rlike(NUMBER_SHAPE), F.col("max_latency_hours").try_cast("double"))
     return j.select(
         "process_id",
         "last_landed_at",

@@ -9,12 +9,13 @@ of a key wins when one file carries several.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tierflow.operators.merge import lifecycle_completeness
+from tierflow.sources.control import FeedConfig, RuleSet
 
 ORDER_LIFECYCLE = ("order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date")
 
@@ -30,7 +31,21 @@ class FeedSpec:
     event_time: str
     key_columns: tuple[str, ...] | None = None
     preference: Callable[[], list[Column]] = field(default=lambda: [])
-    display_columns: tuple[str, ...] = ()
+    required_columns: tuple[str, ...] = ()
+    formats: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
+
+    def complete(self, rules: RuleSet) -> RuleSet:
+        """The configured rules with what the feed needs in any case.
+
+        Required columns add to the configured ones. Keys and formats apply
+        where the control table has none for the feed or column.
+        """
+        return replace(
+            rules,
+            key_columns=rules.key_columns or self.key_columns or (),
+            required_columns=tuple(sorted({*rules.required_columns, *self.required_columns})),
+            chain={**self.formats, **rules.chain},
+        )
 
 
 def _orders_preference() -> list[Column]:
@@ -56,7 +71,9 @@ ORDERS = FeedSpec(
     ),
     time_columns={"order_purchase_timestamp": "day_first"},
     event_time="order_purchase_timestamp",
-    key_columns=None,
+    key_columns=("order_id",),
+    required_columns=("order_id", "order_purchase_timestamp"),
+    formats={"order_id": ("UPPER",)},
     preference=_orders_preference,
 )
 
@@ -91,3 +108,14 @@ ORDER_ITEMS_BY_ORDER = FeedSpec(
 )
 
 FEEDS = {"pid02": ORDERS, "pid01": ORDER_ITEMS}
+
+
+def feed_spec(feed: FeedConfig) -> FeedSpec:
+    """The description of a configured feed; one that needs no exceptions follows from its control row."""
+    if feed.process_id in FEEDS:
+        return FEEDS[feed.process_id]
+    if not feed.groupbykey:
+        raise ValueError(f"feed {feed.process_id!r} names no time column to group by")
+    return FeedSpec(
+        process_id=feed.process_id, table="", data_columns=(), time_columns={feed.groupbykey: "any"}, event_time=feed.groupbykey
+    )

@@ -21,7 +21,7 @@ from tierflow.functions.rulemap import rule_entries
 from tierflow.functions.timeparse import PARSERS
 from tierflow.operators.medallion import IngestOptions, audit_log, current_silver, feed_keys, gold_table
 from tierflow.operators.storage import FeedLayout, read_layer, write_partitions
-from tierflow.plans.feeds import FEEDS, FeedSpec
+from tierflow.plans.feeds import FEEDS, FeedSpec, feed_spec
 from tierflow.session import use_utc
 from tierflow.sources.control import FeedConfig, active_feed_ids, load_feed, load_rules
 from tierflow.sources.csvfiles import (
@@ -61,11 +61,12 @@ def ingest_job(
     feed = load_feed(read_table(spark, tables_dir, "feed_config"), process_id)
     check_preprocessing(spark, feed)
     # Refuse a feed without key columns before any file is read.
-    feed_keys(spec or FEEDS[process_id], load_rules(read_table(spark, tables_dir, "column_rules"), process_id))
+    spec = spec or feed_spec(feed)
+    feed_keys(spec, spec.complete(load_rules(read_table(spark, tables_dir, "column_rules"), process_id)))
     return IngestJob(
         spark=spark,
         feed=feed,
-        spec=spec or FEEDS[process_id],
+        spec=spec,
         schema=feed_schema(spark, landing_root, feed),
         landing_dir=resolve(landing_root, feed),
         layout=FeedLayout(out_root, feed.layer_base),
@@ -101,7 +102,7 @@ def medallion_ingest(spark: SparkSession, tables_dir: str, landing_root: str, ou
 def multi_feed_ingest(spark: SparkSession, tables_dir: str, landing_root: str, out_root: str) -> DataFrame:
     """One running stream per active feed, concurrently, sharing the audit log; both feeds' gold."""
     ids = active_feed_ids(read_table(spark, tables_dir, "feed_config"))
-    jobs = [ingest_job(spark, tables_dir, landing_root, out_root, pid) for pid in ids if pid in FEEDS]
+    jobs = [ingest_job(spark, tables_dir, landing_root, out_root, pid) for pid in ids]
     queries = [start_ingest(job) for job in jobs]
     for q in queries:
         q.awaitTermination()
@@ -122,7 +123,7 @@ def multi_feed_ingest(spark: SparkSession, tables_dir: str, landing_root: str, o
 def layer_counts(spark: SparkSession, job: IngestJob) -> DataFrame:
     """Rows per layer of one feed's output root."""
     layout = job.layout
-    keys = feed_keys(job.spec, load_rules(job.column_rules(), job.feed.process_id))
+    keys = feed_keys(job.spec, job.spec.complete(load_rules(job.column_rules(), job.feed.process_id)))
     counts = [
         ("bronze", read_layer(spark, layout.bronze).count()),
         ("quarantine", read_layer(spark, layout.quarantine).count()),
@@ -168,8 +169,6 @@ def rate_limited_ingest(spark: SparkSession, tables_dir: str, landing_root: str,
     use_utc(spark)
     parts = []
     for pid in active_feed_ids(read_table(spark, tables_dir, "feed_config")):
-        if pid not in FEEDS:
-            continue
         job = ingest_job(spark, tables_dir, landing_root, out_root, pid)
         out = f"{out_root}/{job.feed.layer_base}_batches"
 
@@ -257,8 +256,6 @@ def compressed_file_counts(spark: SparkSession, tables_dir: str, landing_root: s
     listing = read_table(spark, tables_dir, "landing_files").select("file_name", "compression")
     parts = []
     for pid in active_feed_ids(read_table(spark, tables_dir, "feed_config")):
-        if pid not in FEEDS:
-            continue
         feed = load_feed(read_table(spark, tables_dir, "feed_config"), pid)
         steps = check_preprocessing(spark, feed)
         directory = resolve(landing_root, feed)
@@ -293,8 +290,6 @@ def csv_schemas(spark: SparkSession, tables_dir: str, landing_root: str) -> Data
     """Inferred columns and types of every active feed's landed files."""
     parts = []
     for pid in active_feed_ids(read_table(spark, tables_dir, "feed_config")):
-        if pid not in FEEDS:
-            continue
         feed = load_feed(read_table(spark, tables_dir, "feed_config"), pid)
         inferred = infer_header_schemas(spark, resolve(landing_root, feed), feed.source_file_pattern, feed.column_delimeter)
         parts.append(inferred.select(F.lit(pid).alias("process_id"), "column_name", "position", "data_type"))

@@ -130,17 +130,18 @@ def distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "order_feed").distinct()
 
 
-def _staged_feed(spark: SparkSession, tables_dir: str, spec: FeedSpec) -> DataFrame:
+def _staged_feed(spark: SparkSession, tables_dir: str, spec: FeedSpec, configured_only: bool = False) -> DataFrame:
     """All rows of a feed table, times parsed and tagged by its active rules."""
     use_utc(spark)
     rules = load_rules(read_table(spark, tables_dir, "column_rules"), spec.process_id)
+    rules = rules if configured_only else spec.complete(rules)
     rows = read_table(spark, tables_dir, spec.table)
     return stage(rows, spec.time_columns, rules.key_columns, rules.required_columns)
 
 
 def required_null_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every order row tagged 'silver', or 'invalid' when any required value is NULL after parsing."""
-    staged = _staged_feed(spark, tables_dir, ORDERS)
+    staged = _staged_feed(spark, tables_dir, ORDERS, configured_only=True)
     return staged.select("order_id", "order_purchase_timestamp", "file_name", "_record_type")
 
 
@@ -155,7 +156,7 @@ def quarantine_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def apply_rule_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid order rows after each column's active rules, applied in ordinal order."""
-    rules = load_rules(read_table(spark, tables_dir, "column_rules"), ORDERS.process_id)
+    rules = ORDERS.complete(load_rules(read_table(spark, tables_dir, "column_rules"), ORDERS.process_id))
     rows = formatted_rows(_staged_feed(spark, tables_dir, ORDERS), rules.chain)
     return rows.select(
         "order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_purchase_timestamp_cnv", "file_name"

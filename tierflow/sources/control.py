@@ -1,8 +1,7 @@
 """The two control tables: feed configuration and column rules.
 
 Both are small and fixed in size (a handful of rows per feed), so a feed's
-settings are collected to the driver once, behind a row-count guard, and turned
-into frozen dataclasses. Everything that reads the data itself stays on the
+settings are collected to the driver once and turned into frozen dataclasses. Everything that reads the data itself stays on the
 executors.
 """
 
@@ -15,10 +14,6 @@ from pyspark.sql import functions as F
 
 from tierflow.functions.rulemap import ordered_rule_names, rule_entries
 
-# Control tables hold metadata; a driver-side read of more rows than this
-# means the wrong table was passed.
-MAX_CONTROL_ROWS = 100_000
-
 FEED_CONFIG_NOT_NULL = (
     "process_id",
     "source_bucket_path",
@@ -152,7 +147,7 @@ def load_feed(feed_config: DataFrame, process_id: str) -> FeedConfig:
 
 def active_feed_ids(feed_config: DataFrame) -> list[str]:
     """Process ids with exactly one active configuration row, sorted."""
-    rows = active_feed_lookup(feed_config).where("status = 'ok'").select("process_id").limit(MAX_CONTROL_ROWS).collect()
+    rows = active_feed_lookup(feed_config).where("status = 'ok'").select("process_id").collect()
     return sorted(r.process_id for r in rows)
 
 
@@ -178,12 +173,9 @@ def load_rules(column_rules: DataFrame, process_id: str) -> RuleSet:
             _flag("convert_hash").alias("hashed"),
             ordered_rule_names("formatting_rules").alias("rules"),
         )
-        .limit(MAX_CONTROL_ROWS + 1)
+        .distinct()
         .collect()
     )
-    rows = list({(r.col_name, r.key, r.required, r.hashed, tuple(r.rules) if r.rules is not None else None): r for r in rows}.values())
-    if len(rows) > MAX_CONTROL_ROWS:
-        raise ValueError("column rule table is too large to be a control table")
     chain: dict[str, tuple[str, ...]] = {}
     for r in sorted(rows, key=lambda r: r.col_name or ""):
         if r.col_name is None:

@@ -27,8 +27,8 @@ from pyspark.sql.types import (
 
 from tierflow.sources.control import FeedConfig
 
-# Widest header the inference pass looks at.
-MAX_INFER_COLUMNS = 128
+# Text that is a number; Java also reads suffixes such as ``7d`` as one.
+NUMBER_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Files older than this (relative to the newest file) are still picked up by
 # the stream: feeds replay months of landed files.
 STREAM_MAX_FILE_AGE = "36500d"
@@ -177,7 +177,7 @@ def _classify(v: Column) -> Column:
     return (
         F.when(integral & as_int.isNotNull(), F.lit(0))
         .when(integral & as_long.isNotNull(), F.lit(1))
-        .when(as_double.isNotNull() & ~v.rlike(r"(?i)^\s*[+-]?(nan|inf|infinity)\s*$"), F.lit(2))
+        .when(as_double.isNotNull() & v.rlike(NUMBER_SHAPE), F.lit(2))
         .when(as_ts.isNotNull(), F.lit(3))
         .otherwise(F.lit(4))
     )
@@ -200,7 +200,7 @@ def landed_files(spark: SparkSession, directory: str, pattern: str) -> list[tupl
 
 
 def infer_header_schemas(
-    spark: SparkSession, directory: str, pattern: str, sep: str | None = ",", width: int = MAX_INFER_COLUMNS
+    spark: SparkSession, directory: str, pattern: str, sep: str | None = ","
 ) -> DataFrame:
     """Infer each header column's type over every file matching ``pattern``.
 
@@ -215,7 +215,7 @@ def infer_header_schemas(
     groups: dict[tuple[str, ...], list[str]] = {}
     order: list[str] = []
     for path, _ in landed_files(spark, directory, pattern):
-        header = tuple(header_columns(spark, path, sep)[:width])
+        header = tuple(header_columns(spark, path, sep))
         groups.setdefault(header, []).append(path)
         order.extend(c for c in header if c not in order)
     numeric: dict[str, int] = {}
@@ -257,7 +257,7 @@ def infer_header_schemas(
 
 def schema_from_inference(inferred: DataFrame) -> StructType:
     """Collect the (small) per-column result into a StructType."""
-    rows = inferred.orderBy("position").limit(MAX_INFER_COLUMNS).collect()
+    rows = inferred.orderBy("position").collect()
     return StructType([StructField(r.column_name, SPARK_TYPES[r.data_type]) for r in rows])
 
 
