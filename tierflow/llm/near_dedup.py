@@ -29,7 +29,6 @@ WIDTH = 5
 PERCENT = 80
 _SLOTS = 1 << 22
 _AT_ONCE = 1 << 22
-_LEAST_COMMON = 8
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -68,8 +67,8 @@ def _commonness(counts: DataFrame) -> np.ndarray:
     The table has a fixed size. Any values give right results; good ones keep
     common shingles out of the prefixes.
     """
-    common = counts.where("slot is not null").groupBy("slot").agg(F.sum("n").alias("n")).where(F.col("n") >= _LEAST_COMMON)
-    found = common.select("slot", F.log2("n").cast("int").alias("level")).toPandas()
+    common = counts.where("slot is not null").groupBy("slot").agg(F.sum("n").alias("n"))
+    found = common.select("slot", (F.log2("n") + 1).cast("int").alias("level")).toPandas()
     levels = np.zeros(_SLOTS, dtype=np.uint8)
     levels[found["slot"].to_numpy(dtype=np.int64)] = found["level"].to_numpy(dtype=np.uint8)
     return levels
