@@ -68,9 +68,9 @@ def _commonness(counts: DataFrame) -> np.ndarray:
     common shingles out of the prefixes.
     """
     common = counts.where("slot is not null").groupBy("slot").agg(F.sum("n").alias("n"))
-    found = common.select("slot", (F.log2("n") + 1).cast("int").alias("level")).toPandas()
+    found = common.select("slot", (F.log2("n") + 1).cast("int").alias("level")).toArrow()
     levels = np.zeros(_SLOTS, dtype=np.uint8)
-    levels[found["slot"].to_numpy(dtype=np.int64)] = found["level"].to_numpy(dtype=np.uint8)
+    levels[found["slot"].to_numpy()] = found["level"].to_numpy()
     return levels
 
 
