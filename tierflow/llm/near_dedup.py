@@ -14,7 +14,7 @@ has it, and then only documents that are still in different groups are compared.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -82,21 +82,18 @@ def _prefix(found: np.ndarray, percent: int, levels: np.ndarray, order: int) ->
     return np.partition(key, n - 1)[:n] if n < len(key) else key
 
 
-def _first_prefixes(batches: Iterator[pa.RecordBatch], width: int, percent: int, levels: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = [shingle_set((text or "").encode(), width) for text in batch.column("text").to_pylist()]
-        prefixes = [np.sort(_prefix(found, percent, levels, 0)).view(np.int64) for found in sets]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(prefixes, pa.list_(pa.int64()))], ["doc_id", "prefix"])
+def _arrays(docs: DataFrame, width: int, kind: str, made: dict[str, Callable[[np.ndarray], np.ndarray]]) -> DataFrame:
+    """``doc_id`` and the arrays that the functions in ``made`` take from a document's set."""
+    item, values = (pa.int32(), np.int32) if kind == "int" else (pa.int64(), np.int64)
 
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set((text or "").encode(), width) for text in batch.column("text").to_pylist()]
+            columns = [pa.array([make(found).astype(values) for found in sets], pa.list_(item)) for make in made.values()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", *made])
 
-def _whole_sets(batches: Iterator[pa.RecordBatch], width: int, percent: int, levels: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Whole sets, with their prefixes under the other orders."""
-    for batch in batches:
-        sets = [shingle_set((text or "").encode(), width) for text in batch.column("text").to_pylist()]
-        columns = [[_prefix(found, percent, levels, order).astype(np.int32) for found in sets] for order in (1, 2)]
-        columns = [pa.array(column, pa.list_(pa.int32())) for column in columns]
-        whole = pa.array([found.view(np.int64) for found in sets], pa.list_(pa.int64()))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns, whole], ["doc_id", "second", "third", "shingles"])
+    columns = ", ".join(f"{name} array<{kind}>" for name in made)
+    return docs.mapInArrow(rows, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {columns}")
 
 
 def _similar(common: Column, a: Column, b: Column, percent: int) -> Column:
@@ -129,7 +126,7 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     groups = stored(groups, "equal-sets")
 
     levels = spark.sparkContext.broadcast(_commonness(measured))
-    prefixes = texts.mapInArrow(lambda b: _first_prefixes(b, width, percent, levels.value), f"doc_id {kind}, prefix array<bigint>")
+    prefixes = _arrays(texts, width, "bigint", {"prefix": lambda found: np.sort(_prefix(found, percent, levels.value, 0))})
 
     # Where the shingles of a prefix lie in it, if more than one set has them.
     sets = groups.select(F.col("same_as").alias("doc_id"), "n")
@@ -138,18 +135,19 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     shared = places.withColumn("sets", F.count("*").over(Window.partitionBy("shingle"))).where("sets > 1").drop("sets")
     places = stored(stored(shared, "shared-shingles").join(sets, "doc_id"), "shared-shingles")
 
-    needed = texts.join(stored(places.select("doc_id").distinct(), "documents-to-compare"), "doc_id", "left_semi")
-    whole = needed.mapInArrow(
-        lambda b: _whole_sets(b, width, percent, levels.value), f"doc_id {kind}, second array<int>, third array<int>, shingles array<bigint>"
-    )
-    whole = stored(whole, "whole-sets")
+    def with_arrays(pairs: DataFrame, kind: str, made: dict[str, Callable[[np.ndarray], np.ndarray]]) -> DataFrame:
+        """Pairs with arrays made from both sets; only documents in a pair are read again."""
+        ids = pairs.select(F.explode(F.array("doc_id_a", "doc_id_b")).alias("doc_id")).distinct()
+        needed = texts.join(stored(ids, "documents-to-compare"), "doc_id", "left_semi")
+        arrays = stored(_arrays(needed, width, kind, made), "sets-to-compare")
+        return pairs.join(_as(arrays, "a"), "doc_id_a").join(_as(arrays, "b"), "doc_id_b")
 
     def verified(pairs: DataFrame) -> DataFrame:
         """Those pairs ``doc_id_a, doc_id_b`` that pass the other orders and whose whole sets are similar."""
-        filters, sets = whole.drop("shingles"), whole.select("doc_id", "shingles")
-        passed = pairs.join(_as(filters, "a"), "doc_id_a").join(_as(filters, "b"), "doc_id_b")
+        others = {"second": lambda found: _prefix(found, percent, levels.value, 1), "third": lambda found: _prefix(found, percent, levels.value, 2)}
+        passed = with_arrays(stored(pairs, "pairs"), "int", others)
         passed = passed.where(F.arrays_overlap("second_a", "second_b") & F.arrays_overlap("third_a", "third_b"))
-        compared = passed.select("doc_id_a", "doc_id_b").join(_as(sets, "a"), "doc_id_a").join(_as(sets, "b"), "doc_id_b")
+        compared = with_arrays(stored(passed.select("doc_id_a", "doc_id_b"), "pairs"), "bigint", {"shingles": lambda found: found})
         common = F.size(F.array_intersect("shingles_a", "shingles_b"))
         return compared.where(_similar(common, F.size("shingles_a"), F.size("shingles_b"), percent)).select("doc_id_a", "doc_id_b")
 
