@@ -91,6 +91,8 @@ class Encoder:
         for piece in known.new:
             if id(known[piece]) in odd:
                 del known[piece]
+            else:
+                known[piece] = bytes(known[piece])
         known.new = []
         if len(known) > KEPT_PIECES:
             for piece in list(islice(known, KEPT_PIECES // 2, None)):
