@@ -12,6 +12,8 @@ from tierflow.session import new_run_root
 
 ROWS_PER_BATCH = 1000
 BYTES_PER_BATCH = "16m"
+# Workers serve one step after another: large buffers go back to the system as soon as they are free.
+_WORKER_MEMORY = {"ARROW_DEFAULT_MEMORY_POOL": "system", "MALLOC_MMAP_THRESHOLD_": str(1 << 20), "MALLOC_TRIM_THRESHOLD_": str(1 << 20)}
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,6 +36,7 @@ def prepare_workers(spark: SparkSession) -> None:
 
     Small batches bound a worker's memory when texts are long.
     """
+    spark.sparkContext.environment.update(_WORKER_MEMORY)
     here = str(Path(__file__).resolve().parents[2])
     path = spark.sparkContext.environment.get("PYTHONPATH", "")
     if here not in path.split(os.pathsep):
