@@ -14,6 +14,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,13 +137,17 @@ def process_arrivals(
 
 
 def _run_concurrently(actions: list, parallel: bool) -> None:
-    """Run independent Spark actions as concurrent jobs; re-raise the first failure."""
+    """Run independent Spark actions as concurrent jobs; re-raise the first failure.
+
+    The jobs belong to the caller's job group, so stopping a stream stops its writes.
+    """
     if not parallel or len(actions) < 2:
         for action in actions:
             action()
         return
+    inherit = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        for f in [pool.submit(action) for action in actions]:
+        for f in [pool.submit(inherit(action)) for action in actions]:
             f.result()
 
 

@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -42,6 +42,12 @@ def time_slices(sources: Sequence[tuple[DataFrame, str]], unit: str) -> list:
     return [r._slice for r in rows]
 
 
+def _between(time: Column, start, following) -> Column:
+    """Rows of one slice, as a range that the scan can use to skip data."""
+    after = time >= F.lit(start)
+    return after if following is None else after & (time < F.lit(following))
+
+
 def replay_in_time_order(
     sources: Sequence[tuple[DataFrame, str, str]],
     run_once: Callable[[], StreamingQuery],
@@ -58,10 +64,10 @@ def replay_in_time_order(
     slices = time_slices([(df, col) for df, col, _ in sources], unit)
     spark = sources[0][0].sparkSession
     dropped = 0
-    for start in slices:
+    for start, following in zip(slices, [*slices[1:], None]):
         with ThreadPoolExecutor(max_workers=len(sources)) as pool:
             writes = [
-                pool.submit(df.where(F.date_trunc(unit, F.col(col)) == F.lit(start)).write.mode("append").parquet, folder)
+                pool.submit(df.where(_between(F.col(col), start, following)).write.mode("append").parquet, folder)
                 for df, col, folder in sources
             ]
             for w in writes:
