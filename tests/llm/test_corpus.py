@@ -54,6 +54,17 @@ def test_outliers_are_found_within_their_group(spark):
     assert quality.rated(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_repeated_lines_are_outliers_where_none_are_usual(spark):
+    def lines(seed, again):
+        short = [prose(seed * 100 + i, 2) for i in range(5)]
+        return "\n".join([*short, prose(seed, 150 + seed % 40).replace(". ", ".\n", 5), *short[:again]])
+
+    rows = [(i, lines(i, 0)) for i in range(200)] + [(1000 + i, lines(1000 + i, 5)) for i in range(5)]
+    got = {r.doc_id: r for r in quality.rated(table(spark, rows)).collect()}
+    assert all(got[i].kept for i in range(200))
+    assert not any(got[1000 + i].kept or got[1000 + i].base_failed for i in range(5))
+
+
 def test_mix_reaches_its_targets(spark):
     rows = [(i, prose(i, 20 + i % 60), "en", source) for i, source in enumerate((["a"] * 30 + ["b"] * 300 + ["c"] * 60 + [None] * 200))]
     docs = table(spark, [*rows, (5000, None, "en", "empty"), (5001, "", None, "empty")], "size rate target")

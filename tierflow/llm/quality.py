@@ -29,7 +29,8 @@ MAX_DISTANCE = 30.0
 # Variance of five normal values over that of the three quarters of rows next to the centre.
 _CORE_SCALE = 1.41
 # Standard deviations below which a statistic counts as constant, in the order of _transformed.
-_LEAST_SPREAD = (0.5, 0.1, 0.05, 0.2, 0.2)
+# Where usual texts repeat nothing, a fifth of the lines or words repeated, or less of both, is extreme.
+_LEAST_SPREAD = (0.5, 0.1, 0.05, 0.08, 0.08)
 _SIZE = len(_LEAST_SPREAD)
 
 _SYMBOL = np.zeros(256, dtype=bool)
@@ -97,7 +98,11 @@ def _with_group(rows: DataFrame, estimates: DataFrame) -> DataFrame:
 
 
 def _estimates(rows: DataFrame, name: str) -> DataFrame:
-    """Mean and inverse covariance of each group of ``rows``."""
+    """Mean and inverse covariance of each group of ``rows``.
+
+    Only in directions in which the rows spread less than ``_LEAST_SPREAD`` is
+    that used instead.
+    """
     pairs = [(i, j) for i in range(_SIZE) for j in range(i, _SIZE)]
     sums = rows.groupBy("lang", "source").agg(
         *(F.avg(f"x{i}").alias(f"m{i}") for i in range(_SIZE)),
@@ -109,7 +114,9 @@ def _estimates(rows: DataFrame, name: str) -> DataFrame:
             spread = np.zeros((len(part), _SIZE, _SIZE))
             for i, j in pairs:
                 spread[:, i, j] = spread[:, j, i] = part[f"v{i}{j}"] * _CORE_SCALE
-            inverse = np.linalg.inv(spread + np.diag(np.square(_LEAST_SPREAD)))
+            least = np.outer(_LEAST_SPREAD, _LEAST_SPREAD)
+            sizes, axes = np.linalg.eigh(spread / least)
+            inverse = (axes / np.maximum(sizes, 1)[:, None, :]) @ axes.transpose(0, 2, 1) / least
             yield part.assign(**{f"v{i}{j}": inverse[:, i, j] for i, j in pairs})
 
     return stored(sums.mapInPandas(inverted, sums.schema), name)
