@@ -80,3 +80,14 @@ def test_repeated_passages_are_removed_once(spark):
     (place,) = got[5].removed
     assert old[5][place.start : place.end].strip() == passage.upper()
     assert sentences.without_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_repeats_without_sentence_ends_are_found_at_any_place(spark):
+    passage = prose(1, 400).replace(".", "")
+    rows = [(i, " ".join([prose(10 + i, 30 + i).replace(".", ""), passage, prose(50 + i, 40).replace(".", "")])) for i in range(12)]
+    got = {r.doc_id: r for r in sentences.without_repeated_passages(table(spark, rows)).collect()}
+    assert got[0].text == rows[0][1]
+    for i, text in rows[1:]:
+        gone = sum(len(text[place.start : place.end].split()) for place in got[i].removed)
+        assert 300 <= gone <= 400
+        assert len(sentences.sentences(text.encode())[3]) >= len(text.split()) / sentences.LONGEST

@@ -24,12 +24,27 @@ _STOP = np.zeros(256, dtype=bool)
 _STOP[list(b".!?")] = True
 
 
+def _breaks(hashes: np.ndarray) -> np.ndarray:
+    """The word with the least hash of every ``LONGEST`` successive ones, the first of equals.
+
+    Whether a word is among them depends on its neighbours alone, so equal
+    passages are cut alike wherever they stand.
+    """
+    low = np.uint64((1 << 32) - 1)
+    least, width = hashes & ~low | np.arange(len(hashes), dtype=np.uint64), 1
+    while width < LONGEST:
+        step = min(width, LONGEST - width)
+        least = np.minimum(least[:-step], least[step:])
+        width += step
+    return (least & low).astype(np.int64)
+
+
 def sentences(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Word hashes, first byte and end of each word, and the first word of each sentence.
 
     A sentence ends with a word that ends in a full stop, exclamation or question
-    mark, at a line break and after ``LONGEST`` words. Upper and lower case of
-    A-Z are the same.
+    mark and at a line break. Those of more than ``LONGEST`` words are cut into
+    shorter ones by their content. Upper and lower case of A-Z are the same.
     """
     hashes, starts, ends = words(data)
     if not len(hashes):
@@ -38,9 +53,13 @@ def sentences(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     breaks = np.searchsorted(np.flatnonzero(codes == 10), starts)
     opens = np.ones(len(hashes), dtype=bool)
     opens[1:] = _STOP[codes[ends[:-1] - 1]] | (breaks[1:] > breaks[:-1])
-    place = np.arange(len(hashes))
-    opens |= (place - np.maximum.accumulate(np.where(opens, place, 0))) % LONGEST == 0
-    return hashes, starts, ends, np.flatnonzero(opens)
+    firsts = np.flatnonzero(opens)
+    long = np.diff(firsts, append=len(hashes)) > LONGEST
+    if long.any():
+        breaks = _breaks(hashes)
+        opens[breaks[long[np.searchsorted(firsts, breaks, side="right") - 1]]] = True
+        firsts = np.flatnonzero(opens)
+    return hashes, starts, ends, firsts
 
 
 def sentence_runs(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
