@@ -91,3 +91,10 @@ def test_repeats_without_sentence_ends_are_found_at_any_place(spark):
         gone = sum(len(text[place.start : place.end].split()) for place in got[i].removed)
         assert 300 <= gone <= 400
         assert len(sentences.sentences(text.encode())[3]) >= len(text.split()) / sentences.LONGEST
+
+
+def test_short_last_sentence_of_a_repeat_is_removed(spark):
+    passage = " ".join(" ".join(f"w{i}x{j}" for j in range(n)) + "." for i, n in enumerate([10, 10, 10, 5]))
+    rows = [(1, f"{passage} One two three."), (2, f"Four five six. {passage} Seven eight nine.")]
+    got = {r.doc_id: r.text for r in sentences.without_repeated_passages(table(spark, rows)).collect()}
+    assert got == {1: rows[0][1], 2: "Four five six. Seven eight nine."}

@@ -1,8 +1,9 @@
 """Remove passages that repeat across a corpus, as runs of consecutive sentences.
 
-From every sentence on, the shortest run of at least ``MIN_SENTENCES`` sentences
-and ``MIN_WORDS`` words is hashed. Of equal runs in the whole corpus the first
-stays, by document id and place; sentences that any other one covers are removed.
+For every sentence, the shortest runs of at least ``MIN_SENTENCES`` sentences and
+``MIN_WORDS`` words that begin and that end with it are hashed. Of equal runs in
+the whole corpus the first stays, by document id and place; sentences that any
+other one covers are removed.
 """
 
 from __future__ import annotations
@@ -66,9 +67,13 @@ def sentence_runs(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, first sentence and last sentence of every run in a text."""
     hashes, _, _, firsts = sentences(data)
     ends = np.append(firsts[1:], len(hashes))
-    last = np.maximum(np.searchsorted(ends, firsts + MIN_WORDS), np.arange(len(firsts)) + MIN_SENTENCES - 1)
-    whole = np.flatnonzero(last < len(firsts))
-    return run_hashes(hashes, firsts[whole], ends[last[whole]]), whole, last[whole]
+    n, place = len(firsts), np.arange(len(firsts))
+    last = np.maximum(np.searchsorted(ends, firsts + MIN_WORDS), place + MIN_SENTENCES - 1)
+    first = np.minimum(np.searchsorted(firsts, ends - MIN_WORDS, side="right") - 1, place - MIN_SENTENCES + 1)
+    onward, back = last < n, first >= 0
+    runs = np.unique(np.concatenate([place[onward] * n + last[onward], first[back] * n + place[back]]))
+    first, last = runs // max(n, 1), runs % max(n, 1)
+    return run_hashes(hashes, firsts[first], ends[last]), first, last
 
 
 def without_sentences(text: str | None, runs: list[dict] | None) -> tuple[str | None, int, list[dict]]:
