@@ -96,6 +96,17 @@ def test_conversations_from_quotes(spark):
     ]
 
 
+def test_parts_of_messages_are_linked(spark):
+    # Made-up mails: 3 quotes one paragraph of 1, 4 answers between the lines of 2, 5 quotes a part of 4 and a greeting that 3 has as well.
+    mails = [
+        (1, "t", "Hello,\n\nthe first plan\nis too dear.\n\nThe second is late."), (2, "t", "Who comes?\nWho pays?"),
+        (3, "t", "> The first plan is\n> too dear.\n\nHello,\nwhy?"), (4, "t", "> Who comes?\nAll of us.\n> Who pays?\nNobody does."),
+        (5, "t", "> Hello,\n> Nobody does.\nGood."), (6, "t", "> ---\n> Unknown.\nNo.\n---"), (7, "t", "> ---\nYes."),
+    ]
+    got = quotes.link_quotes(spark.createDataFrame(mails, "message_id long, thread string, text string")).collect()
+    assert {r.message_id: r.reply_to for r in got} == {1: None, 2: None, 3: 1, 4: 2, 5: 4, 6: None, 7: None}
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_pipeline_stages_keep_the_columns(spark, folder):
     tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)

@@ -65,3 +65,19 @@ def with_running_sums(df: DataFrame, order: list[Column], sums: dict[str, Column
         .withColumns({name: F.col(f"_before_{name}") + F.coalesce(F.sum(f"_{name}").over(within), F.lit(0)) for name in sums})
         .drop("_range", *(f"_{name}" for name in sums), *(f"_before_{name}" for name in sums))
     )
+
+
+def with_last_before(df: DataFrame, order: list[Column], name: str, value: Column) -> DataFrame:
+    """Add a column with the last ``value`` that is not null among all rows that come earlier in a global order.
+
+    Rows are dealt out as in ``with_running_sums``, so that no key is tied to one task.
+    """
+    ranged = df.withColumn(f"_{name}", value)
+    ranged = stored(ranged.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ordered")
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ends = ranged.where(F.col(f"_{name}").isNotNull()).groupBy("_range").agg(F.max_by(f"_{name}", F.struct(*order)).alias("_end"))
+    ends = ranged.select("_range").distinct().join(ends, "_range", "left")
+    ends = ends.select("_range", F.last("_end", ignorenulls=True).over(earlier).alias("_before"))
+    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    last = F.coalesce(F.last(f"_{name}", ignorenulls=True).over(within), "_before")
+    return ranged.join(F.broadcast(ends), "_range").withColumn(name, last).drop("_range", f"_{name}", "_before")
