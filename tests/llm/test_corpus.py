@@ -35,6 +35,15 @@ def test_language_of_odd_texts(spark):
     assert {r.lang_pred for r in language.with_language(docs, nothing).collect()} == {"und"}
 
 
+def test_copies_of_a_text_count_once_in_a_profile(spark):
+    texts = [(prose(i, 60), "en") for i in range(20)]
+    once, often = (language.learn_profiles(table(spark, [(i, *row) for i, row in enumerate(rows)]), 100) for rows in (texts, texts + [("zq " * 90, "en")] * 400))
+    added = language.learn_profiles(table(spark, [(i, *row) for i, row in enumerate([*texts, ("zq " * 90, "en")])]), 100)
+    assert often.languages == once.languages == ["en"]
+    for text in ("zq", texts[0][0]):
+        assert often.predict(text) == added.predict(text)
+
+
 def test_text_statistics():
     text = "a b c x a b c\n# $é\n \n# $é\na b c"
     words = re.findall(r"[^\x20\x09-\x0D]+", text)

@@ -102,17 +102,17 @@ class Profiles:
 def learn_profiles(labelled: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE) -> Profiles:
     """Profiles from texts with a known ``lang``.
 
-    Of each language about ``per_language`` documents are used, chosen by a hash
-    of their text. The result has at most ``PROFILE`` entries per language, and
+    Of each language about ``per_language`` distinct texts are used, chosen by
+    their hash, so that copies count once. The result has at most ``PROFILE`` entries per language, and
     what is broadcast one row for each.
     Rows without text or language are skipped; without any row, every prediction
     is ``und``.
     """
     prepare_workers(labelled.sparkSession)
-    known = labelled.where("text is not null and lang is not null").select("text", "lang")
-    share = known.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
-    chance = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / F.lit(float(1 << 20))
-    chosen = known.join(F.broadcast(share), "lang").where(chance < F.col("share")).select("text", "lang")
+    known = labelled.where("text is not null and lang is not null").select("text", "lang", F.xxhash64("text").alias("hash"))
+    share = known.select("lang", "hash").distinct().groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
+    chance = F.pmod("hash", F.lit(1 << 20)) / F.lit(float(1 << 20))
+    chosen = known.join(F.broadcast(share), "lang").where(chance < F.col("share")).dropDuplicates(["lang", "hash"]).select("text", "lang")
     counts = chosen.mapInArrow(_counted, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")) - 1
     return Profiles([tuple(row) for row in counts.select("lang", "gram", rank.alias("rank")).where(F.col("rank") < PROFILE).collect()])
