@@ -59,6 +59,24 @@ def test_grammar_shortens_repetitive_ids():
     assert len(symbols) < len(ids) / 3 and np.array_equal(grammar.expand(symbols, rules, lengths, 49408), ids)
 
 
+def test_grammar_covers_what_repeats_less_often():
+    pick = np.random.default_rng(1)
+    text = np.append(pick.integers(3, 49408, 2000), 2)
+    ids = np.concatenate([part for _ in range(20) for part in (text, np.append(pick.integers(3, 49408, 100), 2))]).astype(np.uint32)
+    symbols, rules = grammar.compress(ids, 2, 49408)
+    lengths = grammar.expansion_lengths(rules, 49408)
+    assert len(symbols) < len(ids) / 10 and np.array_equal(grammar.expand(symbols, rules, lengths, 49408), ids)
+
+
+def test_grammar_keeps_wide_symbols_only_where_they_pay():
+    pick = np.random.default_rng(2)
+    for copies, wide in ((5, False), (30, True)):
+        ids = np.tile(np.append(pick.integers(3, 49408, 30000), 2), copies).astype(np.uint32)
+        symbols, rules = grammar.compress(ids, 2, 49408)
+        lengths = grammar.expansion_lengths(rules, 49408)
+        assert (49408 + len(rules) > 1 << 16) == wide and np.array_equal(grammar.expand(symbols, rules, lengths, 49408), ids)
+
+
 def test_token_counts_equal_library(spark):
     path = tokenizer_file("piece_bpe_32k.model")
     want = [len(x) for x in SentencePieceProcessor(model_file=path).encode([text or "" for text in TEXTS])]

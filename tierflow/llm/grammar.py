@@ -25,7 +25,8 @@ from tierflow.session import new_run_root
 
 END_ID = 2
 SHARD_IDS = 1 << 20
-MIN_PAIRS = 256
+# A rule takes as much room as four of the 16-bit symbols that it saves.
+MIN_PAIRS = 5
 _SLOTS = 1 << 16
 _SHARD = "part long, place long, n_ids long, doc_ids array<{}>, ends array<long>, first_rule long, rules binary, expansions binary, symbols binary"
 
@@ -35,14 +36,19 @@ def compress(ids: np.ndarray, end_id: int, first_rule: int) -> tuple[np.ndarray,
 
     Each round replaces the most frequent pairs, from left to right, until none
     occurs ``MIN_PAIRS`` times. Nothing is joined to what follows ``end_id``.
+    Rules that need 32-bit symbols are only kept if the whole gets smaller by them.
     """
-    most = max(1 << 16, 2 * first_rule)
+    narrow, short = 1 << 16, None
+    most = max(narrow, first_rule + len(ids) // MIN_PAIRS + 1)
     pair_kind, bits = (np.uint32, 16) if most == 1 << 16 else (np.uint64, 32)
     symbols, rules = ids.astype(pair_kind), []
     last = np.zeros(most, dtype=bool)
     last[end_id] = True
     least = len(symbols)
     while len(symbols) > 1 and first_rule + len(rules) < most:
+        if first_rule + len(rules) == narrow:
+            short = symbols.copy(), len(rules)
+        room = (narrow if first_rule + len(rules) < narrow else most) - first_rule - len(rules)
         pairs = symbols[:-1] << pair_kind(bits) | symbols[1:]
         slots = (pairs ^ pairs >> pair_kind(bits - 4)) & pair_kind(_SLOTS - 1)
         totals = np.bincount(slots, minlength=_SLOTS)
@@ -53,7 +59,7 @@ def compress(ids: np.ndarray, end_id: int, first_rule: int) -> tuple[np.ndarray,
         found = found[~last[symbols[found]]]
         chosen, rule, counts = np.unique(pairs[found], return_inverse=True, return_counts=True)
         hot = np.flatnonzero(counts >= least)
-        hot = np.sort(hot[np.argsort(-counts[hot], kind="stable")][: most - first_rule - len(rules)])
+        hot = np.sort(hot[np.argsort(-counts[hot], kind="stable")][:room])
         if not len(hot):
             if least == MIN_PAIRS:
                 break
@@ -76,6 +82,8 @@ def compress(ids: np.ndarray, end_id: int, first_rule: int) -> tuple[np.ndarray,
         stay = np.ones(len(symbols), dtype=bool)
         stay[found + 1] = False
         symbols = symbols[stay]
+    if short and 2 * len(short[0]) + 8 * short[1] <= 4 * len(symbols) + 12 * len(rules):
+        symbols, rules = short[0], rules[: short[1]]
     return symbols, np.array(rules, dtype=np.int64).reshape(-1, 2)
 
 
