@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -81,3 +84,27 @@ def with_last_before(df: DataFrame, order: list[Column], name: str, value: Colum
     within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     last = F.coalesce(F.last(f"_{name}", ignorenulls=True).over(within), "_before")
     return ranged.join(F.broadcast(ends), "_range").withColumn(name, last).drop("_range", f"_{name}", "_before")
+
+
+def products(rows: DataFrame, arrays: Callable[[pa.RecordBatch], Iterator[tuple[str, np.ndarray]]], size: int) -> dict[str, np.ndarray]:
+    """Sums over all rows of the products of each two of ``size`` values.
+
+    ``arrays`` turns a batch into named tables with one line of values per row.
+    Each partition is summed by itself, so the driver gets one ``size`` by
+    ``size`` table for each name.
+    """
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for name, values in arrays(batch):
+                sums[name] = sums.get(name, 0) + values.T @ values
+        for name, total in sums.items():
+            columns = [pa.array([name] * size**2, pa.string()), pa.array(np.arange(size**2), pa.int64()), pa.array(total.ravel(), pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, ["name", "at", "total"])
+
+    found: dict[str, np.ndarray] = {}
+    summed = rows.mapInArrow(partial, "name string, at long, total double").groupBy("name", "at").agg(F.sum("total").alias("total"))
+    for name, at, total in summed.collect():
+        found.setdefault(name, np.zeros((size, size))).flat[at] = total
+    return found
