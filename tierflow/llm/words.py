@@ -7,6 +7,8 @@ another character, so words are found and hashed on the encoded bytes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +23,9 @@ _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _EXACT = np.arange(1, 257, dtype=np.uint64)
 _LOWER = _EXACT.copy()
 _LOWER[65:91] += np.uint64(32)
+_LETTER, _STOP = np.zeros((2, 256), dtype=bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+_STOP[list(b".,;:!?")] = True
 
 _powers = np.ones(1, dtype=np.uint64)
 _inverse = np.ones(1, dtype=np.uint64)
@@ -50,7 +55,7 @@ def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers, _inverse
 
 
-def _slices(data: bytes):
+def slices(data: bytes) -> Iterator[bytes]:
     """Pieces of about 1 MB that end at white space, so that no word is cut."""
     at = 0
     while len(data) - at > _SLICE:
@@ -66,7 +71,7 @@ def words(data: bytes, ignore_case: bool = True) -> tuple[np.ndarray, np.ndarray
     """Hash, first byte and end of every word of a UTF-8 text, A-Z taken as a-z if wished."""
     values = _LOWER if ignore_case else _EXACT
     found, at = [], 0
-    for part in _slices(data):
+    for part in slices(data):
         codes = np.frombuffer(part, dtype=np.uint8)
         inside = np.zeros(len(codes) + 2, dtype=np.int8)
         inside[1:-1] = ~_SPACE[codes]
@@ -80,6 +85,28 @@ def words(data: bytes, ignore_case: bool = True) -> tuple[np.ndarray, np.ndarray
     return found[0] if len(found) == 1 else tuple(map(np.concatenate, zip(*found)))
 
 
+def pieces(data: bytes, borders: np.ndarray, cut: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and end of every word with the white space before it, so that all bytes are covered.
+
+    Words also end at ``borders``, where one text follows another. ``cut`` parts a
+    word where one of ``. , ; : ! ?`` follows a letter from A to z.
+    """
+    codes = np.frombuffer(data, dtype=np.uint8)
+    last = np.zeros(len(codes) + 1, dtype=bool)  # whether a piece ends before a byte
+    space = _SPACE[codes]
+    last[1:-1] = space[1:] & ~space[:-1]
+    if cut:
+        last[1:-1] |= _LETTER[codes[:-1]] & _STOP[codes[1:]]
+    last[borders] = True
+    last[0] = False
+    ends = np.flatnonzero(last)
+    starts = np.concatenate([[0], ends[:-1]]) if len(ends) else ends
+    powers, inverse = _power_tables(len(codes) + 1)
+    total = np.zeros(len(codes) + 1, dtype=np.uint64)
+    np.cumsum(_EXACT[codes] * powers[: len(codes)], out=total[1:])
+    return mix((total[ends] - total[starts]) * inverse[starts]), ends
+
+
 def word_hashes(data: bytes, ignore_case: bool = True) -> np.ndarray:
     """One hash per word in order."""
     return words(data, ignore_case)[0]
