@@ -13,7 +13,7 @@ from tierflow.llm.language import in_known_language
 from tierflow.llm.mixing import mix
 from tierflow.llm.near_dedup import without_near_duplicates
 from tierflow.llm.packing import pack
-from tierflow.llm.tables import documents, stored
+from tierflow.llm.tables import documents, scratch
 from tierflow.llm.tokens import tokenizer_file
 
 
@@ -55,5 +55,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a folder and return the packed pieces."""
     docs = documents(spark, sf_dir)
     for name, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        with scratch(spark) as result:
+            docs = result(stage(spark, docs, sf_dir), name.replace(" ", "-"))
     return STAGES[-1][1](spark, docs, sf_dir)

@@ -98,3 +98,18 @@ def test_short_last_sentence_of_a_repeat_is_removed(spark):
     rows = [(1, f"{passage} One two three."), (2, f"Four five six. {passage} Seven eight nine.")]
     got = {r.doc_id: r.text for r in sentences.without_repeated_passages(table(spark, rows)).collect()}
     assert got == {1: rows[0][1], 2: "Four five six. Seven eight nine."}
+
+
+def test_texts_of_different_length_and_from_a_template(spark):
+    base = prose(1, 300).split()
+    texts = [" ".join(base[: 300 - i]) for i in range(0, 60, 3)]  # each contains the next
+    texts += [" ".join([*base[:282], *prose(100 + i, 18).split()]) for i in range(12)]  # share 94 % of their words
+    sets = [_shingles(text, 3) for text in texts]
+    label = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
+                old, new = sorted((label[a], label[b]), reverse=True)
+                label = [new if x == old else x for x in label]
+    got = near_dedup.near_duplicates(table(spark, enumerate(texts)), 3, 90).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == list(enumerate(label))

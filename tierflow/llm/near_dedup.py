@@ -4,7 +4,9 @@ Sort the shingles of all documents in one order. Two sets that are similar
 enough must share a shingle among the first few of each, its prefix. This holds
 for every order, so a pair has to pass under three of them before its whole sets
 are compared. All orders put common shingles last: what many documents quote
-then brings no pairs together unless it is most of their text.
+then brings no pairs together unless it is most of their text. Of two sets, the
+smaller one must share a shingle in an even shorter part of its prefix, so texts
+made from one template don't meet if they differ just enough.
 
 Equal sets count as one document. Groups of near copies are not compared pair by
 pair: everyone with a shingle in its prefix is compared with one document that
@@ -22,13 +24,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierflow.llm.components import components
-from tierflow.llm.tables import documents, prepare_workers, stored
+from tierflow.llm.tables import documents, prepare_workers, scratch, stored
 from tierflow.llm.words import mix, shingle_set
 
 WIDTH = 5
 PERCENT = 80
 _SLOTS = 1 << 22
-_AT_ONCE = 1 << 22
+_AT_ONCE = 1 << 20
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -82,6 +84,11 @@ def _prefix(found: np.ndarray, percent: int, levels: np.ndarray, order: int) ->
     return np.partition(key, n - 1)[:n] if n < len(key) else key
 
 
+def _is_early(percent: int) -> Column:
+    """Whether a shingle lies so early in a set that a similar set of at least ``n`` elements has one of these."""
+    return F.col("place") <= F.col("n") - F.ceil(F.col("n") * 2 * percent / (100 + percent))
+
+
 def _arrays(docs: DataFrame, width: int, kind: str, made: dict[str, Callable[[np.ndarray], np.ndarray]]) -> DataFrame:
     """``doc_id`` and the arrays that the functions in ``made`` take from a document's set."""
     item, values = (pa.int32(), np.int32) if kind == "int" else (pa.int64(), np.int64)
@@ -128,12 +135,12 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     levels = spark.sparkContext.broadcast(_commonness(measured))
     prefixes = _arrays(texts, width, "bigint", {"prefix": lambda found: np.sort(_prefix(found, percent, levels.value, 0))})
 
-    # Where the shingles of a prefix lie in it, if more than one set has them.
+    # Where the shingles of a prefix lie in it, if more than one set has them and one of these early.
     sets = groups.select(F.col("same_as").alias("doc_id"), "n")
-    prefixes = stored(prefixes.join(sets.select("doc_id"), "doc_id"), "prefixes")
-    places = prefixes.select("doc_id", F.posexplode("prefix").alias("place", "shingle"))
-    shared = places.withColumn("sets", F.count("*").over(Window.partitionBy("shingle"))).where("sets > 1").drop("sets")
-    places = stored(stored(shared, "shared-shingles").join(sets, "doc_id"), "shared-shingles")
+    places = prefixes.join(sets, "doc_id").select("doc_id", "n", F.posexplode("prefix").alias("place", "shingle")).withColumn("early", _is_early(percent))
+    same = Window.partitionBy("shingle")
+    shared = places.withColumns({"sets": F.count("*").over(same), "any_early": F.max("early").over(same)})
+    places = stored(shared.where("sets > 1 and any_early").drop("sets", "any_early"), "shared-shingles")
 
     def with_arrays(pairs: DataFrame, kind: str, made: dict[str, Callable[[np.ndarray], np.ndarray]]) -> DataFrame:
         """Pairs with arrays made from both sets; only documents in a pair are read again."""
@@ -162,20 +169,25 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     chosen = chosen.select("shingle", "x.doc_id", "x.place", "x.n")
     pairs = _as(places, "a").join(_as(chosen, "b"), F.col("shingle_a") == F.col("shingle_b"))
     pairs = pairs.where(possible(pairs) & (F.col("doc_id_a") != F.col("doc_id_b"))).select("doc_id_a", "doc_id_b").distinct()
-    links = stored(verified(pairs), "links")
+    with scratch(spark) as result:
+        links = result(verified(pairs), "links")
 
     # Of documents that share a shingle, compare those outside the largest group with the other groups.
-    joined = components(links)
-    grouped = places.join(joined, F.col("doc_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "doc_id")).drop("node")
-    grouped = stored(grouped, "shared-shingles")
-    largest = grouped.groupBy("shingle", "component").agg(F.count("*").alias("sets"))
-    largest = largest.groupBy("shingle").agg(F.max(F.struct("sets", "component")).alias("x"), F.count("*").alias("groups"))
-    largest = largest.where("groups > 1").select("shingle", F.col("x.component").alias("largest"))
-    outside = grouped.join(largest, "shingle").where("component <> largest").drop("largest")
-    pairs = _as(outside, "a").join(_as(grouped, "b"), F.col("shingle_a") == F.col("shingle_b"))
-    pairs = pairs.where(possible(pairs) & (F.col("component_a") != F.col("component_b")))
-    pairs = pairs.select(F.least("doc_id_a", "doc_id_b").alias("doc_id_a"), F.greatest("doc_id_a", "doc_id_b").alias("doc_id_b")).distinct()
-    joined = components(links.unionByName(verified(pairs)))
+    with scratch(spark) as result:
+        joined = components(links)
+        grouped = places.join(joined, F.col("doc_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "doc_id")).drop("node")
+        grouped = stored(grouped, "shared-shingles")
+        largest = grouped.groupBy("shingle", "component").agg(F.count("*").alias("sets"))
+        largest = largest.groupBy("shingle").agg(F.max(F.struct("sets", "component")).alias("x"), F.count("*").alias("groups"))
+        largest = largest.where("groups > 1").select("shingle", F.col("x.component").alias("largest"))
+        grouped = stored(grouped.join(largest, "shingle").withColumn("outside", F.col("component") != F.col("largest")).drop("largest"), "shared-shingles")
+        smaller, outside = grouped.where("early"), grouped.where("outside")
+        sides = [(smaller.where("outside"), grouped), (smaller.where("not outside"), outside)]
+        pairs = [_as(small, "a").join(_as(large, "b"), F.col("shingle_a") == F.col("shingle_b")) for small, large in sides]
+        pairs = pairs[0].unionByName(pairs[1]).where("n_a <= n_b and component_a <> component_b")
+        pairs = pairs.where(possible(pairs))
+        pairs = pairs.select(F.least("doc_id_a", "doc_id_b").alias("doc_id_a"), F.greatest("doc_id_a", "doc_id_b").alias("doc_id_b")).distinct()
+        joined = result(components(links.unionByName(verified(pairs))), "components")
 
     groups = groups.join(joined, F.col("same_as") == F.col("node"), "left")
     groups = groups.select("digest", F.coalesce("component", "same_as").alias("component"))

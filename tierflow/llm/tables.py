@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierflow.session import new_run_root
+from tierflow.session import hadoop_delete, new_run_root
 
 ROWS_PER_BATCH = 1000
 BYTES_PER_BATCH = "16m"
@@ -23,6 +24,9 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
+_scratch: list[list[str]] = []
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a step's rows to the shared checkpoint folder once and go on from there.
 
@@ -30,10 +34,35 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     computed it.
     """
     path = new_run_root(df.sparkSession, name)
+    if _scratch:
+        _scratch[-1].append(path)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Delete what ``stored`` writes inside the block when it ends.
+
+    The block gets a function like ``stored`` for the tables that are to outlast it.
+    """
+
+    def result(df: DataFrame, name: str) -> DataFrame:
+        found = stored(df, name)
+        paths = _scratch[-1]
+        outer = paths.pop()
+        if len(_scratch) > 1:
+            _scratch[-2].append(outer)
+        return found
+
+    _scratch.append([])
+    try:
+        yield result
+    finally:
+        for path in _scratch.pop():
+            hadoop_delete(spark, path)
+
+
 def prepare_workers(spark: SparkSession) -> None:
     """Let Python workers import this package from a checkout, and give them small batches.
 
