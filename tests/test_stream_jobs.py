@@ -6,6 +6,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, duckdb_rows
 from tierflow.plans import layer_jobs, stream_jobs
+from tierflow.streaming.replay import lay_out_by_time, slice_rows
 
 EXACT = [
     (stream_jobs.stream_interval_join, stream_jobs.STREAM_INTERVAL_JOIN_SQL),
@@ -36,6 +37,26 @@ def test_join_gold_keeps_one_row_per_order_with_the_batch_join_keys(spark, sf001
     assert bad.count() == 0
 
 
+def test_live_join_adds_files_that_land_after_the_backlog(spark, sf001):
+    gold = stream_jobs.live_silver_join(spark, sf001).cache()
+    found = _keys(gold, "order_id_items")
+    assert gold.count() == len(found)
+    assert {r[0] for r in duckdb_rows(sf001, stream_jobs.LIVE_SILVER_JOIN_KEYS_SQL)} <= set(found)
+    assert set(found) <= set(_keys(layer_jobs.batch_interval_join(spark, sf001), "order_id"))
+    # Pairs of two files that landed later are there, so the live tables are read.
+    assert gold.where("_filename_items > 'order_items_2022_07' AND _filename_orders > 'orders_2022_07'").count() > 0
+
+
+def test_replay_reads_one_time_slice_and_resumes(spark, tmp_path):
+    rows = spark.createDataFrame([(f"2021-{m:02d}-03 00:00:00", m) for m in range(1, 10)] + [(None, 0)], "t string, m int").selectExpr("CAST(t AS timestamp) t", "m")
+    path = str(tmp_path / "by_time")
+    slices = lay_out_by_time(rows, "t", "quarter", path)
+    assert slices == ["2021-01-01T000000", "2021-04-01T000000", "2021-07-01T000000"]
+    part = slice_rows(spark, path, slices[1], rows.schema)
+    assert sorted(r.m for r in part.collect()) == [4, 5, 6] and all(f"_slice={slices[1]}" in f for f in part.inputFiles())
+    assert lay_out_by_time(rows.limit(0), "t", "quarter", path) == slices  # not written again
+
+
 def test_join_gold_upsert_has_the_same_keys(spark, sf001):
     upserted = stream_jobs.join_gold_upsert(spark, sf001)
     assert upserted.count() == upserted.select("order_id_items").distinct().count()

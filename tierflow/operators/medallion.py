@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.operators.audit import audit_rows, file_counts
-from tierflow.operators.merge import current_from_changes, dedup_by_key, latest_per_key
+from tierflow.operators.merge import carry_absent_columns, current_from_changes, dedup_by_key, latest_per_key
 from tierflow.operators.quality import formatted_rows, missing_key_columns, quarantine_rows, stage
 from tierflow.operators.rollups import gold_from_partials, gold_partials
 from tierflow.operators.storage import FeedLayout, read_layer, write_partitions
@@ -116,7 +116,10 @@ def process_arrivals(
     missing = missing_key_columns(arrivals, rules.key_columns)
     if not missing:
         gold_time = feed.groupbykey or spec.event_time
-        writes.append((silver_changes(staged, spec, rules, options), layout.silver_changes))
+        changes = silver_changes(staged, spec, rules, options)
+        if batch_id is not None:
+            changes = changes.withColumn(PRESENT, F.array(*map(F.lit, sorted(set(data_cols) - {"_unfit"}))))
+        writes.append((changes, layout.silver_changes))
         writes.append((gold_partials(silver_rows(staged, rules, options), gold_time), layout.gold_partials))
         steps["silver"] = steps["gold"] = 1
     if arrivals.is_cached:
@@ -151,6 +154,8 @@ def _run_concurrently(actions: list, parallel: bool) -> None:
             f.result()
 
 
+# The data columns that a change row's batch had, so that others keep what silver holds.
+PRESENT = "_columns"
 SNAPSHOT_PREFIX = "upto="
 
 
@@ -181,7 +186,12 @@ def _silver_as_of(spark: SparkSession, layout: FeedLayout, keys: tuple[str, ...]
         base = spark.read.parquet(snap[1])
         newer = changes.where(F.col("_batch_id") > snap[0])
         changes = base.unionByName(newer, allowMissingColumns=True)
-    return current_from_changes(changes, keys)
+    if PRESENT not in changes.columns:
+        return current_from_changes(changes, keys)
+    # One row per set of columns that a batch has come with: a few.
+    sets = [set(row[0]) for row in changes.where(F.col(PRESENT).isNotNull()).select(PRESENT).distinct().collect()]
+    evolving = set().union(*sets) - set.intersection(*sets) if sets else set()
+    return carry_absent_columns(changes, keys, sorted(evolving - set(keys)), PRESENT)
 
 
 def current_silver(spark: SparkSession, layout: FeedLayout, keys: tuple[str, ...]) -> DataFrame:

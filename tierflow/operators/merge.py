@@ -90,35 +90,17 @@ def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFr
     return untouched.unionByName(updates, allowMissingColumns=True)
 
 
-def carry_absent_columns(
-    changes: DataFrame,
-    keys: Sequence[str],
-    evolving: Sequence[str],
-    present_col: str = "_columns",
-) -> DataFrame:
+def carry_absent_columns(changes: DataFrame, keys: Sequence[str], evolving: Sequence[str], present_col: str = "_columns") -> DataFrame:
     """Current rows where a column the winning batch lacked keeps its latest earlier value.
 
-    ``present_col`` holds, per change row, the columns its batch carried.
+    ``present_col`` holds, per change row, the columns its batch carried. NULL in a
+    column that the batch has is a value. Afterwards all ``evolving`` columns count as present.
     """
-    current = current_from_changes(changes, keys)
-    if not evolving:
-        return current
+    if not keys:
+        raise ValueError("an upsert needs at least one key column")
     order = F.struct(*version_order())
-    kept = changes.groupBy(*keys).agg(
-        *[
-            F.max_by(F.col(c), F.when(F.array_contains(F.col(present_col), c), order)).alias(f"_kept_{c}")
-            for c in evolving
-        ]
-    )
-    out = current.join(kept, [current[k].eqNullSafe(kept[k]) for k in keys], "left")
-    out = out.select(
-        *[current[k] for k in keys],
-        *[
-            F.when(F.array_contains(current[present_col], c), current[c]).otherwise(kept[f"_kept_{c}"]).alias(c)
-            if c in evolving
-            else current[c]
-            for c in current.columns
-            if c not in keys
-        ],
-    )
-    return out
+    rest = [c for c in changes.columns if c not in keys and c not in evolving]
+    winner = F.max(F.struct(order.alias("_order"), F.struct(*rest).alias("_row"))).alias("_winner")
+    kept = [F.max_by(F.col(c), F.when(F.array_contains(present_col, c), order)).alias(c) for c in evolving]
+    found = changes.groupBy(*keys).agg(winner, *kept).select(*keys, "_winner._row.*", *evolving)
+    return found.withColumn(present_col, F.array_union(present_col, F.array(*map(F.lit, evolving)))).select(*changes.columns)

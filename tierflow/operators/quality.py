@@ -2,7 +2,7 @@
 
 Times are parsed first, once. A row is invalid when any required column, or
 any key column, is NULL after parsing, or when a key column is missing from
-the batch altogether; ``_failed_columns`` names the checks that failed. Invalid
+the batch altogether, or when a value didn't fit its column's type; ``_failed_columns`` names the checks that failed. Invalid
 rows are written aside to a quarantine table by default; ``on_invalid="keep"``
 passes them on tagged instead, for consumers that want every arrival in silver.
 """
@@ -50,6 +50,8 @@ def tag_records(
         F.array(*[F.when(cond, F.lit(c)) for c, cond in checks.items()]) if checks else F.array().cast("array<string>"),
         lambda x: x.isNotNull(),
     )
+    if "_unfit" in df.columns:  # values that their column's type can't hold
+        failed = F.array_sort(F.array_union(failed, F.coalesce("_unfit.column_name", F.array().cast("array<string>"))))
     return df.withColumn("_failed_columns", failed).withColumn(
         "_record_type", F.when(F.size("_failed_columns") > 0, F.lit("invalid")).otherwise(F.lit("silver"))
     )
@@ -96,4 +98,4 @@ def formatted_rows(
     parsed = [c for c in rows.columns if c.startswith(PARSED_PREFIX)]
     rows = rows.withColumns({c[len(PARSED_PREFIX):]: F.col(c) for c in parsed}).drop(*parsed)
     rows = apply_rule_chain(rows, {c: tuple(r) for c, r in chain.items()})
-    return rows.drop("_failed_columns")
+    return rows.drop("_failed_columns", "_unfit")

@@ -8,7 +8,8 @@ layers equal those of a file-by-file stream while costing one job per layer.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +74,16 @@ def backfill(inputs: FeedInputs, layout: FeedLayout, options: IngestOptions | No
     return layout
 
 
+def landed_between(inputs: FeedInputs, since: datetime | None = None, until: datetime | None = None) -> FeedInputs:
+    """The same feed with only the files that landed from ``since`` on and before ``until``; batch ids stay."""
+    files, arrivals = inputs.files, inputs.arrivals
+    if since is not None:
+        files, arrivals = files.where(F.col("landed_at") >= F.lit(since)), arrivals.where(F.col("_file_landed_at") >= F.lit(since))
+    if until is not None:
+        files, arrivals = files.where(F.col("landed_at") < F.lit(until)), arrivals.where(F.col("_file_landed_at") < F.lit(until))
+    return replace(inputs, files=files, arrivals=arrivals)
+
+
 def staged(inputs: FeedInputs) -> DataFrame:
     """Arrived rows with parsed times and validity, without writing anything."""
     return stage_arrivals(inputs.arrivals, inputs.spec, inputs.rules)

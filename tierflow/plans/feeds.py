@@ -49,11 +49,11 @@ class FeedSpec:
 
 
 def _orders_preference() -> list[Column]:
-    return [lifecycle_completeness(ORDER_LIFECYCLE)]
+    return [lifecycle_completeness(ORDER_LIFECYCLE), F.col("order_purchase_timestamp")]
 
 
 def _items_preference() -> list[Column]:
-    return [-F.col("order_item_id")]
+    return [-F.col("order_item_id"), F.col("shipping_limit_date")]
 
 
 ORDERS = FeedSpec(

@@ -3,19 +3,20 @@
 Each job takes the folder holding the control tables (``tables_dir``), the
 root the feeds' ``source_bucket_path`` values are relative to
 (``landing_root``) and an output root for layers and checkpoints. The feed's
-format, delimiter, glob and schema come from its configuration; the schema is
-inferred from the landed files before a stream starts and stays fixed for the
-stream's life.
+format, delimiter and glob come from its configuration. Its schema is stored
+under the output root and widened from newly landed files when a stream starts.
 """
 
 from __future__ import annotations
 
 import time
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tierflow.functions.rulemap import rule_entries
 from tierflow.functions.timeparse import PARSERS
@@ -33,6 +34,7 @@ from tierflow.sources.csvfiles import (
     stream_feed_files,
 )
 from tierflow.sources.feeds import read_table
+from tierflow.sources.schema_record import ingest_schema, read_record, schema_versions, update_record
 from tierflow.streaming import stateful
 from tierflow.streaming.ingest import IngestJob, batch_files, run_ingest, start_ingest
 
@@ -47,6 +49,37 @@ def feed_schema(spark: SparkSession, landing_root: str, feed: FeedConfig) -> Str
     return schema_from_inference(inferred)
 
 
+def stored_feed_schema(spark: SparkSession, landing_root: str, out_root: str, feed: FeedConfig, as_text: Iterable[str] = ()) -> StructType:
+    """The schema an ingest reads with, from the feed's record under ``out_root``; opens new files only.
+
+    ``as_text`` names columns whose text is parsed later, such as a feed's event time.
+    """
+    record = update_record(spark, schema_record_path(out_root, feed), resolve(landing_root, feed), feed.source_file_pattern, feed.column_delimeter)
+    fields = ingest_schema(record).fields
+    return StructType([StructField(f.name, StringType() if f.name in as_text else f.dataType) for f in fields])
+
+
+def schema_record_path(out_root: str, feed: FeedConfig) -> str:
+    return f"{out_root}/_schemas/{feed.layer_base}"
+
+
+def feed_schema_versions(spark: SparkSession, tables_dir: str, landing_root: str, out_root: str) -> DataFrame:
+    """Every type that a column of an active feed has had, and the file that brought it."""
+    use_utc(spark)
+    parts = []
+    for pid in active_feed_ids(read_table(spark, tables_dir, "feed_config")):
+        feed = load_feed(read_table(spark, tables_dir, "feed_config"), pid)
+        stored_feed_schema(spark, landing_root, out_root, feed)
+        parts.append(schema_versions(read_record(spark, schema_record_path(out_root, feed))).select(F.lit(pid).alias("process_id"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def unfit_values(spark: SparkSession, job: IngestJob) -> DataFrame:
+    """Quarantined rows with the text of each value that its column's type can't hold."""
+    rows = read_layer(spark, job.layout.quarantine)
+    return rows.select("*", F.inline("_unfit")).drop("_unfit")
+
+
 def ingest_job(
     spark: SparkSession,
     tables_dir: str,
@@ -67,7 +100,7 @@ def ingest_job(
         spark=spark,
         feed=feed,
         spec=spec,
-        schema=feed_schema(spark, landing_root, feed),
+        schema=stored_feed_schema(spark, landing_root, out_root, feed, spec.time_columns),
         landing_dir=resolve(landing_root, feed),
         layout=FeedLayout(out_root, feed.layer_base),
         column_rules=lambda: read_table(spark, tables_dir, "column_rules"),

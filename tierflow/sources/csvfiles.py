@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    DataType,
     DoubleType,
     IntegerType,
     LongType,
@@ -32,6 +33,7 @@ NUMBER_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Files older than this (relative to the newest file) are still picked up by
 # the stream: feeds replay months of landed files.
 STREAM_MAX_FILE_AGE = "36500d"
+UNFIT = "_unfit"
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
 
 TYPE_ORDER = ("int", "bigint", "double", "timestamp", "string")
@@ -150,15 +152,20 @@ def stream_landed_files(
 def read_files_by_header(
     spark: SparkSession, paths: Sequence[str], known: StructType, sep: str | None = ","
 ) -> DataFrame:
-    """Read files binding columns by each file's own header; files sharing a header read together."""
+    """Read files binding columns by each file's own header; files sharing a header read together.
+
+    A value that its column's type can't hold becomes NULL, and its text is kept in
+    ``_unfit`` (column name and raw value), which is NULL for all other rows.
+    """
     groups: dict[tuple[str, ...], list[str]] = {}
     for p in paths:
         groups.setdefault(tuple(header_columns(spark, p, sep)), []).append(p)
     types = {f.name: f.dataType for f in known.fields}
     parts = []
     for header, group in groups.items():
-        schema = StructType([StructField(c, types.get(c, StringType())) for c in header])
-        parts.append(with_file_columns(spark.read.options(**csv_options(sep)).schema(schema).csv(list(group))))
+        schema = StructType([StructField(c, StringType()) for c in header])
+        rows = with_file_columns(spark.read.options(**csv_options(sep)).schema(schema).csv(list(group)))
+        parts.append(_typed(rows, {c: types[c] for c in header if not isinstance(types.get(c, StringType()), StringType)}))
     if not parts:
         raise ValueError("no files to read")
     out = parts[0]
@@ -167,7 +174,19 @@ def read_files_by_header(
     return out
 
 
-def _classify(v: Column) -> Column:
+def _typed(rows: DataFrame, types: dict[str, DataType]) -> DataFrame:
+    """Text columns as ``types``, with what doesn't fit in ``_unfit``."""
+    values = {}
+    for c, kind in types.items():
+        name, rank = kind.simpleString(), value_rank(F.col(c))
+        fits = rank == 3 if name == "timestamp" else rank <= TYPE_ORDER.index(name)
+        values[c] = F.when(fits, F.col(c).try_cast(kind))
+    unfit = F.array(*(F.when(F.col(c).isNotNull() & value.isNull(), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value"))) for c, value in values.items()))
+    found = F.filter(unfit.cast("array<struct<column_name: string, raw_value: string>>"), lambda x: x.isNotNull())
+    return rows.withColumn(UNFIT, F.when(F.size(found) > 0, found)).withColumns(values)
+
+
+def value_rank(v: Column) -> Column:
     """Rank of the narrowest type that holds one non-empty text value."""
     integral = v.rlike(r"^[+-]?[0-9]+$")
     as_long = v.try_cast("bigint")
@@ -229,7 +248,7 @@ def infer_header_schemas(
         rows = spark.read.options(**csv_options(sep)).schema(schema).csv(paths)
         aggs = []
         for n, c in enumerate(names):
-            rank = F.when(F.col(c).isNotNull(), _classify(F.col(c)))
+            rank = F.when(F.col(c).isNotNull(), value_rank(F.col(c)))
             aggs += [
                 F.max(F.when(rank < 3, rank)).alias(f"n{n}"),
                 F.max(rank == 3).alias(f"t{n}"),

@@ -1,11 +1,16 @@
 """Replaying a backlog into a stream in event-time order.
 
-Rows are cut into ascending time slices (``date_trunc`` of their event time,
-with the same boundaries for every source), appended to the folders the
-stream reads, and the checkpointed query runs once per slice with an
-available-now trigger. Each slice is then exactly one micro-batch, so a
-watermark advanced by earlier slices never passes a replayed row, and stateful
-operators hold about one slice at a time.
+Each source is first laid out by time: one pass writes it into a partition per
+slice (``date_trunc`` of the event time, with the same boundaries for every
+source). Slices then go one by one, oldest first, into the folders that the stream
+reads, and the checkpointed query runs once per slice with an available-now
+trigger. Each slice is then exactly one micro-batch that reads its own partitions
+only, so a watermark advanced by earlier slices never passes a replayed row, and
+stateful operators hold about one slice at a time.
+
+A replay that was cut off goes on where it stopped. Slices that a folder already
+holds are not written again; the query's checkpoint knows which of them are done,
+and takes one that isn't together with the next.
 """
 
 from __future__ import annotations
@@ -14,14 +19,15 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-NO_DATA_BATCHES_CONF = "spark.sql.streaming.noDataMicroBatches.enabled"
+from tierflow.session import hadoop_list_dirs, hadoop_path_exists
 
-# A backlog is cut into at most this many slices; each slice is one micro-batch.
-MAX_REPLAY_SLICES = 10_000
+NO_DATA_BATCHES_CONF = "spark.sql.streaming.noDataMicroBatches.enabled"
+_SLICE = "_slice"
 
 
 @dataclass(frozen=True)
@@ -30,22 +36,27 @@ class ReplayReport:
     dropped_rows: int
 
 
-def time_slices(sources: Sequence[tuple[DataFrame, str]], unit: str) -> list:
-    """Distinct slice starts (``date_trunc(unit, time)``) over all sources, ascending."""
-    starts = None
-    for df, col in sources:
-        s = df.select(F.date_trunc(unit, F.col(col)).alias("_slice")).where(F.col("_slice").isNotNull())
-        starts = s if starts is None else starts.unionByName(s)
-    rows = starts.distinct().orderBy("_slice").limit(MAX_REPLAY_SLICES + 1).collect()
-    if len(rows) > MAX_REPLAY_SLICES:
-        raise ValueError(f"more than {MAX_REPLAY_SLICES} replay slices; use a coarser unit than {unit!r}")
-    return [r._slice for r in rows]
+def replay_stream(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The rows that a replay puts into ``folder``, as a stream."""
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d").option("recursiveFileLookup", "true").parquet(folder)
 
 
-def _between(time: Column, start, following) -> Column:
-    """Rows of one slice, as a range that the scan can use to skip data."""
-    after = time >= F.lit(start)
-    return after if following is None else after & (time < F.lit(following))
+def lay_out_by_time(rows: DataFrame, time: str, unit: str, path: str) -> list[str]:
+    """Write ``rows`` into one partition per time slice, unless that is done; the slices, ascending.
+
+    Rows without a time have no place in the order and are left out.
+    """
+    spark = rows.sparkSession
+    if not hadoop_path_exists(spark, f"{path}/_SUCCESS"):
+        start = F.date_format(F.date_trunc(unit, F.col(time)), "yyyy-MM-dd'T'HHmmss")
+        sliced = rows.where(F.col(time).isNotNull()).withColumn(_SLICE, start)
+        sliced.hint("rebalance", _SLICE).write.mode("overwrite").partitionBy(_SLICE).parquet(path)
+    return [name.split("=", 1)[1] for name in hadoop_list_dirs(spark, path) if name.startswith(f"{_SLICE}=")]
+
+
+def slice_rows(spark: SparkSession, path: str, start: str, schema: StructType) -> DataFrame:
+    """One slice of a table laid out by time; only its partition is read."""
+    return spark.read.schema(schema).parquet(f"{path}/{_SLICE}={start}")
 
 
 def replay_in_time_order(
@@ -53,25 +64,31 @@ def replay_in_time_order(
     run_once: Callable[[], StreamingQuery],
     unit: str = "month",
 ) -> ReplayReport:
-    """Append each source's rows to its stream folder slice by slice, oldest first.
+    """Pass each source's rows to its stream slice by slice, oldest first.
 
-    ``sources`` holds (rows, event-time column, folder the stream reads).
+    ``sources`` holds (rows, event-time column, folder that ``replay_stream`` reads).
     After each slice ``run_once`` starts the checkpointed query with an
     available-now trigger and waits, so the slice becomes one micro-batch.
     Returns how many slices were replayed and how many rows the watermark
     dropped (none, when slices ascend on both sides).
     """
-    slices = time_slices([(df, col) for df, col, _ in sources], unit)
     spark = sources[0][0].sparkSession
+    staged = [(f"{folder}_by_time", folder, df.schema) for df, _, folder in sources]
+    found = [set(lay_out_by_time(df, col, unit, path)) for (df, col, _), (path, _, _) in zip(sources, staged)]
     dropped = 0
-    for start, following in zip(slices, [*slices[1:], None]):
+    starts = sorted(set().union(*found))
+    for start in starts:
+
+        def admit(path: str, folder: str, schema: StructType) -> bool:
+            if hadoop_path_exists(spark, f"{folder}/{start}/_SUCCESS"):
+                return False
+            slice_rows(spark, path, start, schema).write.mode("overwrite").parquet(f"{folder}/{start}")
+            return True
+
         with ThreadPoolExecutor(max_workers=len(sources)) as pool:
-            writes = [
-                pool.submit(df.where(_between(F.col(col), start, following)).write.mode("append").parquet, folder)
-                for df, col, folder in sources
-            ]
-            for w in writes:
-                w.result()
+            waiting = [pool.submit(admit, *source) for source, own in zip(staged, found) if start in own]
+            if not any([done.result() for done in waiting]):
+                continue
         # Inner-join and dedup output does not wait for an eviction-only
         # micro-batch; state is evicted by the next slice's batch instead.
         previous = spark.conf.get(NO_DATA_BATCHES_CONF, None)
@@ -87,4 +104,4 @@ def replay_in_time_order(
         dropped += sum(
             int(op.get("numRowsDroppedByWatermark", 0)) for p in query.recentProgress for op in p.get("stateOperators", []) or []
         )
-    return ReplayReport(len(slices), dropped)
+    return ReplayReport(len(starts), dropped)

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tierflow.operators.storage import read_layer, write_partitions
 from tierflow.session import hadoop_mkdirs
-from tierflow.streaming.replay import replay_in_time_order
+from tierflow.streaming.replay import replay_in_time_order, replay_stream
 
 SINGLE_OPERATOR_CONF = "spark.sql.streaming.statefulOperator.allowMultiple"
 
@@ -89,7 +90,7 @@ def count_per_day_through_watermark(
     """
     replay = f"{root}/replay"
     hadoop_mkdirs(spark, replay)
-    stream = spark.readStream.schema("event_time timestamp").parquet(replay)
+    stream = replay_stream(spark, replay, StructType().add("event_time", "timestamp"))
     per_time = stream.withColumn("day", F.to_date("event_time"))
     report = replay_in_time_order(
         [(rows.select("event_time"), "event_time", replay)],
