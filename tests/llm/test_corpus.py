@@ -63,6 +63,12 @@ def test_outliers_are_found_within_their_group(spark):
     assert quality.rated(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_documents_without_language_and_source_are_a_group_of_their_own(spark):
+    marked = [(i, prose(i, 150 + i % 40).replace(" ", " ## $$ "), None, None) for i in range(250)]
+    small = [(1000 + i, prose(i, 150 + i % 40), "en", f"s{i % 15}") for i in range(120)]
+    assert all(r.kept for r in quality.rated(table(spark, marked + small)).collect())
+
+
 def test_repeated_lines_are_outliers_where_none_are_usual(spark):
     def lines(seed, again):
         short = [prose(seed * 100 + i, 2) for i in range(5)]

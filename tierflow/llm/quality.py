@@ -133,7 +133,7 @@ def outlier_distances(rows: DataFrame) -> DataFrame:
     small = F.col("n") < MIN_GROUP
     grouped = _with_group(rows, sizes).withColumns({
         "real_lang": F.col("lang"), "real_source": F.col("source"),
-        "lang": F.when(~small, F.concat(F.lit("="), "lang")), "source": F.when(~small, F.concat(F.lit("="), "source")),
+        **{c: F.when(small, "small").otherwise(F.coalesce(F.concat(F.lit("="), c), F.lit("null"))) for c in ("lang", "source")},
     }).drop("n")
     grouped = stored(grouped, "grouped-statistics")
 
