@@ -9,6 +9,8 @@ The session time zone must be UTC (see ``tierflow.session.use_utc``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,6 +52,17 @@ def parse_any(c: Column | str) -> Column:
     return F.coalesce(parse_day_first(text), parse_iso(text))
 
 
+def with_pattern(parser: str | Callable[[Column], Column], pattern: str) -> Callable[[Column], Column]:
+    """A parser that also takes text written exactly in ``pattern``, in UTC."""
+    known = PARSERS[parser] if isinstance(parser, str) else parser
+
+    def parse(c: Column | str) -> Column:
+        also = F.try_to_timestamp(_col(c), F.lit(pattern))
+        return F.coalesce(known(c), F.when(F.date_format(also, pattern) == _col(c), also))
+
+    return parse
+
+
 def display_text(c: Column | str, pattern: str = DISPLAY_PATTERN) -> Column:
     """A timestamp as display text, e.g. ``04-Mar-2021 17:06:07`` (UTC, English months)."""
     return F.date_format(_col(c), pattern)

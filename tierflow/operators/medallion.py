@@ -22,7 +22,7 @@ from tierflow.operators.audit import audit_rows, file_counts
 from tierflow.operators.merge import carry_absent_columns, current_from_changes, dedup_by_key, latest_per_key
 from tierflow.operators.quality import formatted_rows, missing_key_columns, quarantine_rows, stage
 from tierflow.operators.rollups import gold_from_partials, gold_partials
-from tierflow.operators.storage import FeedLayout, read_layer, write_partitions
+from tierflow.operators.storage import FeedLayout, read_layer, without_withdrawn, write_partitions
 from tierflow.plans.feeds import FeedSpec
 from tierflow.session import hadoop_list_dirs, hadoop_path_exists
 from tierflow.sources.control import FeedConfig, RuleSet
@@ -106,6 +106,8 @@ def process_arrivals(
     """
     rules = spec.complete(rules)
     feed_keys(spec, rules)
+    cached = arrivals if arrivals.is_cached else None
+    arrivals = without_withdrawn(arrivals, layout)
     data_cols = [c for c in arrivals.columns if c not in ARRIVAL_COLUMNS]
     rebalance = options.rebalance_writes
     writes = [(arrivals.select(*data_cols, *ARRIVAL_COLUMNS), layout.bronze)]
@@ -122,9 +124,9 @@ def process_arrivals(
         writes.append((changes, layout.silver_changes))
         writes.append((gold_partials(silver_rows(staged, rules, options), gold_time), layout.gold_partials))
         steps["silver"] = steps["gold"] = 1
-    if arrivals.is_cached:
+    if cached is not None:
         # Fill the batch cache once, so the concurrent writes below share it.
-        arrivals.count()
+        cached.count()
     # Per-file counts for the audit are computed alongside the layer writes
     # and cached, so the final audit write is a small projection.
     counts = file_counts(staged).persist()
@@ -177,11 +179,11 @@ def latest_snapshot(spark: SparkSession, layout: FeedLayout) -> tuple[int, str]
     return upto, f"{layout.silver_snapshots}/{SNAPSHOT_PREFIX}{upto}"
 
 
-def _silver_as_of(spark: SparkSession, layout: FeedLayout, keys: tuple[str, ...], upto: int | None) -> DataFrame:
+def _silver_as_of(spark: SparkSession, layout: FeedLayout, keys: tuple[str, ...], upto: int | None, from_snapshot: bool = True) -> DataFrame:
     changes = read_layer(spark, layout.silver_changes)
     if upto is not None:
         changes = changes.where(F.col("_batch_id") <= upto)
-    snap = latest_snapshot(spark, layout)
+    snap = latest_snapshot(spark, layout) if from_snapshot else None
     if snap is not None and (upto is None or snap[0] <= upto):
         base = spark.read.parquet(snap[1])
         newer = changes.where(F.col("_batch_id") > snap[0])
@@ -219,6 +221,14 @@ def compact_silver(spark: SparkSession, layout: FeedLayout, keys: tuple[str, ...
     return target
 
 
+def refresh_snapshots(spark: SparkSession, layout: FeedLayout, keys: tuple[str, ...], since: int) -> None:
+    """Write the snapshots anew that contain batch ``since``, after a change to it or later ones."""
+    for name in hadoop_list_dirs(spark, layout.silver_snapshots):
+        upto = name.removeprefix(SNAPSHOT_PREFIX)
+        if upto.isdigit() and int(upto) >= since:
+            _silver_as_of(spark, layout, keys, int(upto), from_snapshot=False).write.mode("overwrite").parquet(f"{layout.silver_snapshots}/{name}")
+
+
 def gold_table(spark: SparkSession, layout: FeedLayout, date_col: str, mode: str = "accumulate") -> DataFrame:
     return gold_from_partials(read_layer(spark, layout.gold_partials), date_col, mode)
 

@@ -9,7 +9,7 @@ passes them on tagged instead, for consumers that want every arrival in silver.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from tierflow.functions.timeparse import PARSERS
 PARSED_PREFIX = "_parsed_"
 
 
-def parse_time_columns(df: DataFrame, time_columns: Mapping[str, str]) -> DataFrame:
+def parse_time_columns(df: DataFrame, time_columns: Mapping[str, str | Callable[[Column], Column]]) -> DataFrame:
     """Add ``_parsed_<col>`` for every configured time column present as text."""
     types = dict(df.dtypes)
     adds: dict[str, Column] = {}
@@ -30,7 +30,8 @@ def parse_time_columns(df: DataFrame, time_columns: Mapping[str, str]) -> DataFr
         if types[c] == "timestamp":
             adds[PARSED_PREFIX + c] = F.col(c)
         else:
-            adds[PARSED_PREFIX + c] = PARSERS[parser](F.col(c).cast("string"))
+            parse = PARSERS[parser] if isinstance(parser, str) else parser
+            adds[PARSED_PREFIX + c] = parse(F.col(c).cast("string"))
     return df.withColumns(adds) if adds else df
 
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tierflow.session import hadoop_delete, hadoop_path_exists
+from tierflow.session import hadoop_delete, hadoop_list_dirs, hadoop_path_exists
 
 
 def write_partitions(
@@ -43,6 +43,21 @@ def write_partitions(
     )
 
 
+def batches_of(spark: SparkSession, path: str) -> set[int]:
+    """The batches that a layer holds, from its folders."""
+    return {int(name.split("=")[1]) for name in hadoop_list_dirs(spark, path) if name.startswith("_batch_id=")}
+
+
+def replace_batches(df: DataFrame, path: str, emptied: set[int]) -> None:
+    """Replace a layer's batches by the rows in ``df``, and those that have none left, ``emptied``, by nothing."""
+    spark = df.sparkSession
+    stale = sorted(emptied & batches_of(spark, path))
+    nothing = spark.createDataFrame([], read_layer(spark, path).schema) if stale else None
+    write_partitions(df, path, rebalance=True)
+    for batch_id in stale:
+        write_partitions(nothing, path, batch_id=batch_id)
+
+
 def layer_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path_exists(spark, path)
 
@@ -110,11 +125,29 @@ class FeedLayout:
     def audit(self) -> str:
         return f"{self.root}/streaming_log"
 
+    @property
+    def withdrawn(self) -> str:
+        return self.path("withdrawn_files")
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoints/{self.base}_ingest"
 
 
+def withdrawn_files(spark: SparkSession, layout: FeedLayout) -> DataFrame:
+    """Names of the landed files whose rows no layer may hold."""
+    if not layer_exists(spark, layout.withdrawn):
+        return spark.createDataFrame([], "_filename string")
+    return spark.read.parquet(layout.withdrawn).distinct()
+
+
+def without_withdrawn(rows: DataFrame, layout: FeedLayout) -> DataFrame:
+    """Rows but those of withdrawn files."""
+    if not layer_exists(rows.sparkSession, layout.withdrawn):
+        return rows
+    return rows.join(withdrawn_files(rows.sparkSession, layout), "_filename", "left_anti").select(*rows.columns)
+
+
 def drop_layer(spark: SparkSession, path: str) -> bool:
     """Delete a layer directory this library wrote; True when something was removed."""
     if hadoop_path_exists(spark, path):

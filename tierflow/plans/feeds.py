@@ -27,7 +27,7 @@ class FeedSpec:
     process_id: str
     table: str
     data_columns: tuple[str, ...]
-    time_columns: Mapping[str, str]
+    time_columns: Mapping[str, str | Callable[[Column], Column]]
     event_time: str
     key_columns: tuple[str, ...] | None = None
     preference: Callable[[], list[Column]] = field(default=lambda: [])
