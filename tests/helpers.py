@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("order_feed", "order_item_feed", "landing_files", "feed_config", "column_rules")
+TABLES = ("order_feed", "order_item_feed", "landing_files", "feed_config", "column_rules", "orders")
 
 
 def _norm(v):

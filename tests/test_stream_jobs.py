@@ -80,13 +80,3 @@ def test_create_table_from_schema_is_idempotent(spark, sf0001):
     assert [c.column_name for c in cols][-4:] == ["_filename", "_unique_id", "_execute_timestamp", "_record_type"]
     assert [c.data_type for c in cols][:5] == ["string", "string", "string", "string", "timestamp"]
     assert {c.rows for c in cols} == {0}
-
-
-def test_layer_reset(spark, sf0001):
-    result = {r.table_name: (r.exists, r.row_count) for r in stream_jobs.layer_reset(spark, sf0001).collect()}
-    assert result.pop("streaming_log") == (True, 0)
-    assert set(result) == {
-        "orders_bronze", "orders_silver", "orders_gold", "order_items_bronze", "order_items_silver",
-        "order_items_gold", "order_items_join_gold",
-    }
-    assert set(result.values()) == {(False, None)}

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tierflow.session import hadoop_delete, hadoop_list_dirs, hadoop_path_exists
+from tierflow.session import hadoop_list_dirs, hadoop_path_exists
 
 
 def write_partitions(
@@ -133,6 +133,10 @@ class FeedLayout:
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoints/{self.base}_ingest"
 
+    def all_folders(self) -> list[str]:
+        """Everything of this feed alone; the audit log is shared by all feeds of a root."""
+        return [self.bronze, self.quarantine, self.silver_changes, self.silver_snapshots, self.gold_partials, self.withdrawn, self.checkpoint]
+
 
 def withdrawn_files(spark: SparkSession, layout: FeedLayout) -> DataFrame:
     """Names of the landed files whose rows no layer may hold."""
@@ -146,10 +150,3 @@ def without_withdrawn(rows: DataFrame, layout: FeedLayout) -> DataFrame:
     if not layer_exists(rows.sparkSession, layout.withdrawn):
         return rows
     return rows.join(withdrawn_files(rows.sparkSession, layout), "_filename", "left_anti").select(*rows.columns)
-
-
-def drop_layer(spark: SparkSession, path: str) -> bool:
-    """Delete a layer directory this library wrote; True when something was removed."""
-    if hadoop_path_exists(spark, path):
-        return hadoop_delete(spark, path)
-    return False

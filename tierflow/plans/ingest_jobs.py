@@ -10,7 +10,7 @@ under the output root and widened from newly landed files when a stream starts.
 from __future__ import annotations
 
 import time
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,12 +90,28 @@ def ingest_job(
     options: IngestOptions = IngestOptions(),
     spec: FeedSpec | None = None,
 ) -> IngestJob:
+    rules = lambda: read_table(spark, tables_dir, "column_rules")
+    return configured_job(spark, read_table(spark, tables_dir, "feed_config"), rules, landing_root, out_root, process_id, files_per_trigger, options, spec)
+
+
+def configured_job(
+    spark: SparkSession,
+    feed_config: DataFrame,
+    column_rules: Callable[[], DataFrame],
+    landing_root: str,
+    out_root: str,
+    process_id: str,
+    files_per_trigger: int | None = 1,
+    options: IngestOptions = IngestOptions(),
+    spec: FeedSpec | None = None,
+) -> IngestJob:
+    """The ingest of one feed as its control rows describe it, wherever these are stored."""
     use_utc(spark)
-    feed = load_feed(read_table(spark, tables_dir, "feed_config"), process_id)
+    feed = load_feed(feed_config, process_id)
     check_preprocessing(spark, feed)
     # Refuse a feed without key columns before any file is read.
     spec = spec or feed_spec(feed)
-    feed_keys(spec, spec.complete(load_rules(read_table(spark, tables_dir, "column_rules"), process_id)))
+    feed_keys(spec, spec.complete(load_rules(column_rules(), process_id)))
     return IngestJob(
         spark=spark,
         feed=feed,
@@ -103,7 +119,7 @@ def ingest_job(
         schema=stored_feed_schema(spark, landing_root, out_root, feed, spec.time_columns),
         landing_dir=resolve(landing_root, feed),
         layout=FeedLayout(out_root, feed.layer_base),
-        column_rules=lambda: read_table(spark, tables_dir, "column_rules"),
+        column_rules=column_rules,
         options=options,
         files_per_trigger=files_per_trigger,
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -31,7 +32,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def new_run_root(spark: SparkSession, job: str) -> str:
     """A fresh output root for one run of ``job`` under the checkpoint folder."""
-    return f"{checkpoint_root(spark)}/tierflow/{job}-{uuid.uuid4().hex[:12]}"
+    root = f"{checkpoint_root(spark)}/tierflow/{job}-{uuid.uuid4().hex[:12]}"
+    _own_roots.add(root)
+    return root
+
+
+_own_roots: set[str] = set()
+
+
+def require_own(paths: Iterable[str]) -> None:
+    """Refuse paths outside the output roots that this session has made."""
+    for path in paths:
+        if ".." in path.split("/") or not any(f"{path}/".startswith(f"{root}/") for root in _own_roots):
+            raise PermissionError(f"{path} was not made by this session and is not deleted")
 
 
 def hadoop_path_exists(spark: SparkSession, path: str) -> bool:
@@ -42,7 +55,8 @@ def hadoop_path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def hadoop_delete(spark: SparkSession, path: str) -> bool:
-    """Recursively delete ``path`` on whatever file system holds it."""
+    """Recursively delete ``path``, which this session must have made, on whatever file system holds it."""
+    require_own([path])
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
