@@ -8,7 +8,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, duckdb_rows
 from tierflow.operators.medallion import feed_keys
-from tierflow.plans import check_jobs, control_jobs, layer_jobs, rule_jobs
+from tierflow.plans import check_jobs, control_jobs, layer_jobs, report_jobs, rule_jobs
 from tierflow.plans.feeds import ORDER_ITEMS_BY_ORDER, ORDERS
 from tierflow.sources.control import RuleSet
 
@@ -41,6 +41,8 @@ CASES = [
     (layer_jobs.batch_audit_log, layer_jobs.BATCH_AUDIT_LOG_SQL),
     (layer_jobs.audit_error_counts, layer_jobs.AUDIT_ERROR_COUNTS_SQL),
     (layer_jobs.batch_interval_join, layer_jobs.BATCH_INTERVAL_JOIN_SQL),
+    (report_jobs.order_version_history, report_jobs.ORDER_VERSION_HISTORY_SQL),
+    (report_jobs.late_handover_by_seller, report_jobs.LATE_HANDOVER_BY_SELLER_SQL),
     (check_jobs.min_records_check, check_jobs.MIN_RECORDS_CHECK_SQL),
     (check_jobs.feed_latency_check, check_jobs.FEED_LATENCY_CHECK_SQL),
     (check_jobs.orphan_items_check, check_jobs.ORPHAN_ITEMS_CHECK_SQL),
@@ -54,7 +56,7 @@ ODD_TABLES_CASES = {
     "active_feed_lookup", "column_rule_lookup", "parse_timestamp", "cast_shipping_limit", "distinct_rows",
     "rule_upper", "rule_strip_special_chars", "rule_hash_column", "rule_format_datetime", "key_case_collisions",
     "item_silver_upsert_by_order", "item_silver_upsert_composite", "dedup_by_key", "min_records_check",
-    "gold_count_replace", "gold_mode_difference", "feed_latency_check", "orphan_items_check", "resent_file_detection",
+    "gold_count_replace", "gold_mode_difference", "order_version_history", "late_handover_by_seller", "feed_latency_check", "orphan_items_check", "resent_file_detection",
 }
 
 
@@ -100,3 +102,11 @@ def test_keep_invalid_upsert_matches_reference_sql(spark, sf001):
 
 def test_silver_after_compaction_equals_batch_by_batch_upsert(spark, sf001):
     assert_same_rows(layer_jobs.silver_compaction(spark, sf001), duckdb_rows(sf001, layer_jobs.ORDERS_SILVER_UPSERT_SQL))
+
+
+def test_every_file_has_one_latency(spark, sf0001):
+    rows = report_jobs.audit_batch_latency(spark, sf0001).orderBy("processid", "batchID").collect()
+    files = duckdb_rows(sf0001, "SELECT process_id, file_name, landed_at FROM landing_files WHERE process_id IN ('pid01', 'pid02') ORDER BY process_id, landed_at, file_name")
+    assert [(r.processid, r.filename) for r in rows] == [f[:2] for f in files]
+    assert all(r.latency_seconds == pytest.approx((r.logged_at - r.landed_at).total_seconds()) for r in rows)
+    assert all(a.processid != b.processid or a.logged_at <= b.logged_at for a, b in zip(rows, rows[1:]))
