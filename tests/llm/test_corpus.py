@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -122,6 +123,18 @@ def test_parts_of_messages_are_linked(spark):
     assert {r.message_id: r.reply_to for r in got} == {1: None, 2: None, 3: 1, 4: 2, 5: 4, 6: None, 7: None}
 
 
+def test_very_long_message_is_parsed_in_linear_time(spark):
+    # Made-up mails: 2 answers every other line of 1, which has 100,000 lines.
+    lines = [f"point {i}" for i in range(100_000)]
+    mails = [(1, "t", "\n".join(lines)), (2, "t", "\n".join(f"> {line}\nyes {i}" for i, line in enumerate(lines[::2])))]
+    started = time.monotonic()
+    got = quotes.link_quotes(spark.createDataFrame(mails, "message_id long, thread string, text string")).orderBy("message_id").collect()
+    assert time.monotonic() - started < 60
+    assert [(r.conversation_id, r.reply_to) for r in got] == [(1, None), (1, 1)]
+    assert got[1].text == "\n".join(f"yes {i}" for i in range(50_000))
+    assert quotes.link_quotes(spark.createDataFrame([], "message_id long, thread string, text string")).count() == 0
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_pipeline_stages_keep_the_columns(spark, folder):
     tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)

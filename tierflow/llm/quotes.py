@@ -36,15 +36,13 @@ def _normalised(text: Column) -> Column:
 
 def _passages(lines: Column) -> Column:
     """Successive lines of one level as one passage, in order."""
-    start = F.array().cast("array<struct<level: int, rest: string>>")
-
-    def add(found: Column, line: Column) -> Column:
-        last = F.try_element_at(found, F.lit(-1))
-        longer = F.struct(last["level"].alias("level"), F.concat_ws("\n", last["rest"], line["rest"]).alias("rest"))
-        same = (F.size(found) > 0) & (F.try_element_at(found, F.lit(-1))["level"] == line["level"])
-        return F.when(same, F.concat(F.slice(found, 1, F.size(found) - 1), F.array(longer))).otherwise(F.concat(found, F.array(line)))
-
-    return F.aggregate(lines, start, add)
+    count = F.size(lines)
+    numbers = F.sequence(F.lit(0), count - 1)
+    level = lambda i: F.get(lines, i)["level"]
+    firsts = F.filter(numbers, lambda i: (i == 0) | (level(i) != level(i - 1)))
+    lasts = F.filter(numbers, lambda i: (i == count - 1) | (level(i) != level(i + 1)))
+    rest = lambda i, j: F.array_join(F.transform(F.slice(lines, i + 1, j - i + 1), lambda line: line["rest"]), "\n")
+    return F.zip_with(firsts, lasts, lambda i, j: F.struct(level(i).alias("level"), rest(i, j).alias("rest")))
 
 
 def _pieces(passages: Column) -> Column:
@@ -53,9 +51,8 @@ def _pieces(passages: Column) -> Column:
     Parts without a letter or digit, such as rules between sections, are left out.
     """
     parts = lambda text: F.filter(F.concat(F.split(text, r"\n\s*\n"), F.split(text, "\n")), lambda x: x.rlike(r"[\p{L}\p{N}]"))
-    texts = F.transform(F.concat(passages, F.flatten(F.transform(passages, parts))), _normalised)
-    found = F.transform(F.filter(texts, lambda x: x != ""), lambda x: F.struct(F.length(x).alias("size"), F.xxhash64(x).alias("piece")))
-    return F.array_distinct(found)
+    texts = F.array_distinct(F.transform(F.concat(passages, F.flatten(F.transform(passages, parts))), _normalised))
+    return F.transform(F.filter(texts, lambda x: x != ""), lambda x: F.struct(F.length(x).alias("size"), F.xxhash64(x).alias("piece")))
 
 
 def link_quotes(messages: DataFrame) -> DataFrame:
