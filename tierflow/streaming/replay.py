@@ -28,6 +28,7 @@ from tierflow.session import hadoop_list_dirs, hadoop_path_exists
 
 NO_DATA_BATCHES_CONF = "spark.sql.streaming.noDataMicroBatches.enabled"
 _SLICE = "_slice"
+END = "end"
 
 
 @dataclass(frozen=True)
@@ -63,6 +64,7 @@ def replay_in_time_order(
     sources: Sequence[tuple[DataFrame, str, str]],
     run_once: Callable[[], StreamingQuery],
     unit: str = "month",
+    finite: bool = False,
 ) -> ReplayReport:
     """Pass each source's rows to its stream slice by slice, oldest first.
 
@@ -70,7 +72,9 @@ def replay_in_time_order(
     After each slice ``run_once`` starts the checkpointed query with an
     available-now trigger and waits, so the slice becomes one micro-batch.
     Returns how many slices were replayed and how many rows the watermark
-    dropped (none, when slices ascend on both sides).
+    dropped (none, when slices ascend on both sides). A ``finite`` replay ends
+    the streams: rows that an outer join still holds back come out, and no more
+    may follow.
     """
     spark = sources[0][0].sparkSession
     staged = [(f"{folder}_by_time", folder, df.schema) for df, _, folder in sources]
@@ -89,19 +93,38 @@ def replay_in_time_order(
             waiting = [pool.submit(admit, *source) for source, own in zip(staged, found) if start in own]
             if not any([done.result() for done in waiting]):
                 continue
-        # Inner-join and dedup output does not wait for an eviction-only
-        # micro-batch; state is evicted by the next slice's batch instead.
-        previous = spark.conf.get(NO_DATA_BATCHES_CONF, None)
-        spark.conf.set(NO_DATA_BATCHES_CONF, "false")
-        try:
-            query = run_once()
-        finally:
-            if previous is None:
-                spark.conf.unset(NO_DATA_BATCHES_CONF)
-            else:
-                spark.conf.set(NO_DATA_BATCHES_CONF, previous)
-        query.awaitTermination()
-        dropped += sum(
-            int(op.get("numRowsDroppedByWatermark", 0)) for p in query.recentProgress for op in p.get("stateOperators", []) or []
-        )
+        # Output that waits for the watermark comes with the next slice's batch.
+        dropped += _drain(spark, run_once, "false")
+    if finite and starts:
+        dropped += _end_streams(spark, [(time, folder, df.schema) for df, time, folder in sources], starts[-1], run_once)
     return ReplayReport(len(starts), dropped)
+
+
+def _drain(spark: SparkSession, run_once: Callable[[], StreamingQuery], no_data_batches: str) -> int:
+    """Run the query on what its folders hold now; how many rows the watermark dropped."""
+    previous = spark.conf.get(NO_DATA_BATCHES_CONF, None)
+    spark.conf.set(NO_DATA_BATCHES_CONF, no_data_batches)
+    try:
+        query = run_once()
+    finally:
+        if previous is None:
+            spark.conf.unset(NO_DATA_BATCHES_CONF)
+        else:
+            spark.conf.set(NO_DATA_BATCHES_CONF, previous)
+    query.awaitTermination()
+    return sum(int(op.get("numRowsDroppedByWatermark", 0)) for p in query.recentProgress for op in p.get("stateOperators", []) or [])
+
+
+def _end_streams(
+    spark: SparkSession, folders: Sequence[tuple[str, str, StructType]], last: str, run_once: Callable[[], StreamingQuery]
+) -> int:
+    """Move every stream's watermark past its last row, so that state which waits for it is emitted.
+
+    Each stream gets one row that has nothing but a time, years after the last slice.
+    """
+    end = F.to_timestamp(F.lit(last), "yyyy-MM-dd'T'HHmmss") + F.expr("INTERVAL '3' YEAR")
+    for time, folder, schema in folders:
+        if not hadoop_path_exists(spark, f"{folder}/{END}/_SUCCESS"):
+            row = [(end if field.name == time else F.lit(None)).cast(field.dataType).alias(field.name) for field in schema]
+            spark.range(1).select(*row).write.mode("overwrite").parquet(f"{folder}/{END}")
+    return _drain(spark, run_once, "true")
