@@ -22,7 +22,7 @@ from tierflow.operators.audit import audit_rows, file_counts
 from tierflow.operators.merge import carry_absent_columns, current_from_changes, dedup_by_key, latest_per_key
 from tierflow.operators.quality import formatted_rows, missing_key_columns, quarantine_rows, stage
 from tierflow.operators.rollups import gold_from_partials, gold_partials
-from tierflow.operators.storage import FeedLayout, read_layer, without_withdrawn, write_partitions
+from tierflow.operators.storage import FeedLayout, read_layer, without_erased, without_withdrawn, write_partitions
 from tierflow.plans.feeds import FeedSpec
 from tierflow.session import hadoop_list_dirs, hadoop_path_exists
 from tierflow.sources.control import FeedConfig, RuleSet
@@ -107,7 +107,7 @@ def process_arrivals(
     rules = spec.complete(rules)
     feed_keys(spec, rules)
     cached = arrivals if arrivals.is_cached else None
-    arrivals = without_withdrawn(arrivals, layout)
+    arrivals = without_erased(without_withdrawn(arrivals, layout), layout.root)
     data_cols = [c for c in arrivals.columns if c not in ARRIVAL_COLUMNS]
     rebalance = options.rebalance_writes
     writes = [(arrivals.select(*data_cols, *ARRIVAL_COLUMNS), layout.bronze)]
@@ -179,7 +179,8 @@ def latest_snapshot(spark: SparkSession, layout: FeedLayout) -> tuple[int, str]
     return upto, f"{layout.silver_snapshots}/{SNAPSHOT_PREFIX}{upto}"
 
 
-def _silver_as_of(spark: SparkSession, layout: FeedLayout, keys: tuple[str, ...], upto: int | None, from_snapshot: bool = True) -> DataFrame:
+def silver_as_of(spark: SparkSession, layout: FeedLayout, keys: tuple[str, ...], upto: int | None, from_snapshot: bool = True) -> DataFrame:
+    """The silver table after batch ``upto``, or after all batches."""
     changes = read_layer(spark, layout.silver_changes)
     if upto is not None:
         changes = changes.where(F.col("_batch_id") <= upto)
@@ -202,7 +203,7 @@ def current_silver(spark: SparkSession, layout: FeedLayout, keys: tuple[str, ...
     The filter on ``_batch_id`` prunes the change table's partitions, so a
     read costs the snapshot plus the batches since it, not the whole history.
     """
-    return _silver_as_of(spark, layout, keys, None)
+    return silver_as_of(spark, layout, keys, None)
 
 
 def compact_silver(spark: SparkSession, layout: FeedLayout, keys: tuple[str, ...], upto: int | None = None) -> str:
@@ -217,7 +218,7 @@ def compact_silver(spark: SparkSession, layout: FeedLayout, keys: tuple[str, ...
     target = f"{layout.silver_snapshots}/{SNAPSHOT_PREFIX}{upto}"
     if _is_finished(spark, target):
         return target
-    _silver_as_of(spark, layout, keys, upto).write.mode("overwrite").parquet(target)
+    silver_as_of(spark, layout, keys, upto).write.mode("overwrite").parquet(target)
     return target
 
 
@@ -226,7 +227,7 @@ def refresh_snapshots(spark: SparkSession, layout: FeedLayout, keys: tuple[str,
     for name in hadoop_list_dirs(spark, layout.silver_snapshots):
         upto = name.removeprefix(SNAPSHOT_PREFIX)
         if upto.isdigit() and int(upto) >= since:
-            _silver_as_of(spark, layout, keys, int(upto), from_snapshot=False).write.mode("overwrite").parquet(f"{layout.silver_snapshots}/{name}")
+            silver_as_of(spark, layout, keys, int(upto), from_snapshot=False).write.mode("overwrite").parquet(f"{layout.silver_snapshots}/{name}")
 
 
 def gold_table(spark: SparkSession, layout: FeedLayout, date_col: str, mode: str = "accumulate") -> DataFrame:

@@ -12,7 +12,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierflow.session import hadoop_list_dirs, hadoop_path_exists
@@ -150,3 +151,22 @@ def without_withdrawn(rows: DataFrame, layout: FeedLayout) -> DataFrame:
     if not layer_exists(rows.sparkSession, layout.withdrawn):
         return rows
     return rows.join(withdrawn_files(rows.sparkSession, layout), "_filename", "left_anti").select(*rows.columns)
+
+
+def erased_digest(order_id: Column, customer_id: Column) -> Column:
+    """What the record of erased rows keeps of a row: its order id in any case, or its customer where it has none."""
+    return F.sha2(F.coalesce(F.concat(F.lit("order "), F.upper(order_id)), F.concat(F.lit("customer "), customer_id)), 256)
+
+
+def erased_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of the orders and customers that no layer under ``root`` may hold."""
+    return read_layer(spark, f"{root}/erased_ids") if layer_exists(spark, f"{root}/erased_ids") else spark.createDataFrame([], "digest string")
+
+
+def without_erased(rows: DataFrame, root: str, order_id: str = "order_id") -> DataFrame:
+    """Rows but those of erased orders and customers."""
+    if order_id not in rows.columns or not layer_exists(rows.sparkSession, f"{root}/erased_ids"):
+        return rows
+    customer = F.col("customer_id") if "customer_id" in rows.columns else F.lit(None).cast("string")
+    marked = rows.withColumn("digest", erased_digest(F.col(order_id), customer))
+    return marked.join(erased_ids(rows.sparkSession, root), "digest", "left_anti").select(*rows.columns)

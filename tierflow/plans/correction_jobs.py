@@ -8,17 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.operators.corrections import StoredFeed, accept_time_format, change_rules, withdraw_file
-from tierflow.operators.storage import FeedLayout
+from tierflow.operators.erasure import erase_recorded, inactive_customers, record_erasure
+from tierflow.operators.medallion import feed_keys, refresh_snapshots, stage_arrivals
+from tierflow.operators.quality import checked_value
+from tierflow.operators.storage import FeedLayout, write_partitions
 from tierflow.plans.backfill import backfill, load_inputs
 from tierflow.plans.control_jobs import add_control_rows, setup_control_tables
-from tierflow.plans.feeds import ORDERS, FeedSpec
-from tierflow.plans.reference_sql import ORDER_ROWS_CTE
+from tierflow.plans.feeds import ORDER_ITEMS, ORDERS, FeedSpec
+from tierflow.plans.reference_sql import ITEM_ROWS_CTE, ORDER_ROWS_CTE
 from tierflow.session import new_run_root
 from tierflow.sources.control import COLUMN_RULES_DDL, load_rules
 from tierflow.sources.feeds import read_table
 
 WITHDRAWN_BEFORE = datetime(2022, 10, 1, tzinfo=timezone.utc)
 RECOVERED_FORMAT = "yyyy-MM-dd HH:mm:ss"
+ORDERED_SINCE = datetime(2021, 7, 1, tzinfo=timezone.utc)
 # Process id, column, key, required, hashed, formatting rules, active.
 CHANGED_ORDER_RULES = (
     ("pid02", "customer_id", None, "y", None, "{}", "y"),
@@ -61,6 +65,38 @@ def rule_change_rebuild(spark: SparkSession, tables_dir: str, rows: tuple[tuple,
     return changed.silver().select("order_id", "customer_id", "order_status", "order_purchase_timestamp", "_filename")
 
 
+def inactive_customer_erasure(spark: SparkSession, tables_dir: str, ordered_since: datetime = ORDERED_SINCE) -> DataFrame:
+    """Erase customers without an order since ``ordered_since`` from both feeds; rows removed and left per layer."""
+    root = new_run_root(spark, "erasure")
+    feeds = [ingested(spark, tables_dir, spec, root) for spec in (ORDERS, ORDER_ITEMS)]
+    orders, items = (feed.silver() for feed in feeds)
+    joined = items.join(orders.select("order_id", "order_purchase_timestamp"), "order_id")
+    write_partitions(joined, f"{root}/joined_gold", rebalance=True)
+    report = erase_inactive(feeds, ordered_since, joined_gold=f"{root}/joined_gold")
+    return spark.createDataFrame(report, "process_id string, layer string, rows_removed bigint, rows_left bigint")
+
+
+def erase_inactive(feeds: list[StoredFeed], ordered_since: datetime, joined_gold: str | None = None) -> list[tuple[str, str, int, int]]:
+    """Erase inactive customers of the first feed from all ``feeds``, which share a root; the second run removes nothing."""
+    orders, root = feeds[0], feeds[0].layout.root
+    arrived = stage_arrivals(orders.bronze(), orders.spec, orders.spec.complete(orders.rules))
+    customers = inactive_customers(arrived, checked_value(arrived, orders.spec.event_time), ordered_since)
+    record_erasure(arrived, customers, root)
+    report = []
+    # Orders' bronze tells who is inactive, so it goes last.
+    for feed in reversed(feeds):
+        before = feed.silver().count()
+        erase_recorded(feed.spark, root, feed.layout.silver_changes)
+        refresh_snapshots(feed.spark, feed.layout, feed_keys(feed.spec, feed.spec.complete(feed.rules)), since=0)
+        left = feed.silver().count()
+        report.append((feed.feed.process_id, "silver", before - left, left))
+        for layer in ("quarantine", "bronze"):
+            report.append((feed.feed.process_id, layer, *erase_recorded(feed.spark, root, feed.layout.path(layer))))
+    if joined_gold is not None:
+        erase_recorded(orders.spark, root, joined_gold)
+    return report
+
+
 # Reference SQL (DuckDB): a fresh ingest under the corrected settings gives the same silver.
 _CHOICE = """
   (order_approved_at IS NOT NULL)::INT + (order_delivered_carrier_date IS NOT NULL)::INT
@@ -90,3 +126,23 @@ SELECT k AS order_id, customer_id, upper(order_status) AS order_status, pt AS or
 FROM valid_orders WHERE customer_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY k ORDER BY batch_id DESC, {_CHOICE}, customer_id DESC, upper(order_status) DESC NULLS LAST) = 1
 """
+
+INACTIVE_CUSTOMER_ERASURE_SQL = f"""
+WITH {ORDER_ROWS_CTE}, {ITEM_ROWS_CTE},
+inactive AS (
+  SELECT customer_id FROM order_rows WHERE customer_id IS NOT NULL GROUP BY 1 HAVING max(pt) < TIMESTAMP '2021-07-01'
+),
+erased AS (SELECT DISTINCT k FROM order_rows WHERE k IS NOT NULL AND customer_id IN (FROM inactive)),
+marked AS (
+  SELECT 'pid02' AS process_id, k, 0 AS item, k IS NOT NULL AND pt IS NOT NULL AS valid,
+         coalesce(k IN (FROM erased), false) OR coalesce(customer_id IN (FROM inactive), false) AS gone FROM order_rows
+  UNION ALL
+  SELECT 'pid01', k, order_item_id, k IS NOT NULL AND dl IS NOT NULL, coalesce(k IN (FROM erased), false) FROM item_rows
+),
+layers AS (
+  SELECT process_id, 'bronze' AS layer, gone FROM marked
+  UNION ALL SELECT process_id, 'quarantine', gone FROM marked WHERE NOT valid
+  UNION ALL SELECT process_id, 'silver', bool_or(gone) FROM marked WHERE valid GROUP BY process_id, k, item
+)
+SELECT process_id, layer, count(*) FILTER (WHERE gone) AS rows_removed, count(*) FILTER (WHERE NOT gone) AS rows_left FROM layers GROUP BY 1, 2
+"""

@@ -33,8 +33,13 @@ END = "end"
 
 @dataclass(frozen=True)
 class ReplayReport:
-    slices: int
-    dropped_rows: int
+    """Rows that the watermark dropped in each slice, by the slice's start."""
+
+    dropped: dict[str, int]
+
+    @property
+    def dropped_rows(self) -> int:
+        return sum(self.dropped.values())
 
 
 def replay_stream(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -71,16 +76,16 @@ def replay_in_time_order(
     ``sources`` holds (rows, event-time column, folder that ``replay_stream`` reads).
     After each slice ``run_once`` starts the checkpointed query with an
     available-now trigger and waits, so the slice becomes one micro-batch.
-    Returns how many slices were replayed and how many rows the watermark
-    dropped (none, when slices ascend on both sides). A ``finite`` replay ends
+    Returns how many rows the watermark dropped in each slice (none, when slices
+    ascend on both sides). A ``finite`` replay ends
     the streams: rows that an outer join still holds back come out, and no more
     may follow.
     """
     spark = sources[0][0].sparkSession
     staged = [(f"{folder}_by_time", folder, df.schema) for df, _, folder in sources]
     found = [set(lay_out_by_time(df, col, unit, path)) for (df, col, _), (path, _, _) in zip(sources, staged)]
-    dropped = 0
     starts = sorted(set().union(*found))
+    dropped = dict.fromkeys(starts, 0)
     for start in starts:
 
         def admit(path: str, folder: str, schema: StructType) -> bool:
@@ -94,10 +99,10 @@ def replay_in_time_order(
             if not any([done.result() for done in waiting]):
                 continue
         # Output that waits for the watermark comes with the next slice's batch.
-        dropped += _drain(spark, run_once, "false")
+        dropped[start] = _drain(spark, run_once, "false")
     if finite and starts:
-        dropped += _end_streams(spark, [(time, folder, df.schema) for df, time, folder in sources], starts[-1], run_once)
-    return ReplayReport(len(starts), dropped)
+        dropped[END] = _end_streams(spark, [(time, folder, df.schema) for df, time, folder in sources], starts[-1], run_once)
+    return ReplayReport(dropped)
 
 
 def _drain(spark: SparkSession, run_once: Callable[[], StreamingQuery], no_data_batches: str) -> int:
