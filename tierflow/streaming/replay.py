@@ -22,13 +22,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tierflow.session import hadoop_list_dirs, hadoop_path_exists
 
 NO_DATA_BATCHES_CONF = "spark.sql.streaming.noDataMicroBatches.enabled"
 _SLICE = "_slice"
-END = "end"
+END_TIMES = ("9000-01-01", "9001-01-01")
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,7 @@ def replay_in_time_order(
     Returns how many rows the watermark dropped in each slice (none, when slices
     ascend on both sides). A ``finite`` replay ends
     the streams: rows that an outer join still holds back come out, and no more
-    may follow.
+    may follow. Its query takes out the closing rows with ``before_end``.
     """
     spark = sources[0][0].sparkSession
     staged = [(f"{folder}_by_time", folder, df.schema) for df, _, folder in sources]
@@ -99,16 +99,16 @@ def replay_in_time_order(
             if not any([done.result() for done in waiting]):
                 continue
         # Output that waits for the watermark comes with the next slice's batch.
-        dropped[start] = _drain(spark, run_once, "false")
+        dropped[start] = _drain(spark, run_once)
     if finite and starts:
-        dropped[END] = _end_streams(spark, [(time, folder, df.schema) for df, time, folder in sources], starts[-1], run_once)
+        dropped["end"] = _end_streams(spark, [(time, folder, df.schema) for df, time, folder in sources], run_once)
     return ReplayReport(dropped)
 
 
-def _drain(spark: SparkSession, run_once: Callable[[], StreamingQuery], no_data_batches: str) -> int:
+def _drain(spark: SparkSession, run_once: Callable[[], StreamingQuery]) -> int:
     """Run the query on what its folders hold now; how many rows the watermark dropped."""
     previous = spark.conf.get(NO_DATA_BATCHES_CONF, None)
-    spark.conf.set(NO_DATA_BATCHES_CONF, no_data_batches)
+    spark.conf.set(NO_DATA_BATCHES_CONF, "false")
     try:
         query = run_once()
     finally:
@@ -120,16 +120,24 @@ def _drain(spark: SparkSession, run_once: Callable[[], StreamingQuery], no_data_
     return sum(int(op.get("numRowsDroppedByWatermark", 0)) for p in query.recentProgress for op in p.get("stateOperators", []) or [])
 
 
-def _end_streams(
-    spark: SparkSession, folders: Sequence[tuple[str, str, StructType]], last: str, run_once: Callable[[], StreamingQuery]
-) -> int:
+def before_end(rows: DataFrame, time: str) -> DataFrame:
+    """Without the rows that end a finite replay. To be applied behind the watermark, which they move."""
+    return rows.where(F.col(time) < F.lit(END_TIMES[0]).cast("timestamp"))
+
+
+def _end_streams(spark: SparkSession, folders: Sequence[tuple[str, str, StructType]], run_once: Callable[[], StreamingQuery]) -> int:
     """Move every stream's watermark past its last row, so that state which waits for it is emitted.
 
-    Each stream gets one row that has nothing but a time, years after the last slice.
+    Each stream gets two rows from the far future: the first moves the watermark,
+    the second brings the batch that uses it. Texts are empty instead of null,
+    as a join may drop rows without a key before they reach the watermark.
     """
-    end = F.to_timestamp(F.lit(last), "yyyy-MM-dd'T'HHmmss") + F.expr("INTERVAL '3' YEAR")
-    for time, folder, schema in folders:
-        if not hadoop_path_exists(spark, f"{folder}/{END}/_SUCCESS"):
-            row = [(end if field.name == time else F.lit(None)).cast(field.dataType).alias(field.name) for field in schema]
-            spark.range(1).select(*row).write.mode("overwrite").parquet(f"{folder}/{END}")
-    return _drain(spark, run_once, "true")
+    dropped = 0
+    for end in END_TIMES:
+        for time, folder, schema in folders:
+            path = f"{folder}/end={end}"
+            if not hadoop_path_exists(spark, f"{path}/_SUCCESS"):
+                row = [F.lit(end if f.name == time else "" if f.dataType == StringType() else None).cast(f.dataType).alias(f.name) for f in schema]
+                spark.range(1).select(*row).write.mode("overwrite").parquet(path)
+        dropped += _drain(spark, run_once)
+    return dropped
