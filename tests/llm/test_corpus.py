@@ -6,6 +6,7 @@ import os
 import re
 import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,6 +55,34 @@ def test_text_statistics():
     assert quality.text_statistics(None) == quality.text_statistics(" \n") == (0, 0, 0, 0, 0, 0)
 
 
+def _least_determinant(x, starts=300):
+    """Squared distances by the smallest determinant over many starts, each followed until it stays the same."""
+    least, pick, found = np.array(quality._LEAST_SPREAD), np.random.default_rng(5), []
+    for _ in range(starts):
+        core = x[pick.choice(len(x), 8, replace=False)]
+        for _ in range(30):
+            sizes, axes = np.linalg.eigh(np.cov(core.T, bias=True) * quality._CORE_SCALE / np.outer(least, least))
+            apart = (x - core.mean(axis=0)) / least @ axes
+            distances = (apart**2 / np.maximum(sizes, 1)).sum(axis=1)
+            core = x[np.argsort(distances)[: int(quality.CORE * len(x))]]
+        found.append((np.log(np.maximum(sizes, 1)).sum(), distances))
+    return min(found, key=lambda f: f[0])[1]
+
+
+def test_outliers_equal_those_of_a_search_from_many_starts(spark):
+    # Made-up statistics: a fifth of the documents lies apart in a dense cloud.
+    pick = np.random.default_rng(3)
+    words = np.exp(np.append(pick.normal(6, 1.2, 400), pick.normal(9.5, 0.2, 100))).astype(int) + 60
+    chars = (words * np.exp(np.append(pick.normal(1.6, 0.15, 400), pick.normal(2.9, 0.02, 100)))).astype(int)
+    symbols = (chars * np.append(pick.uniform(0, 0.01, 400), pick.uniform(0.3, 0.35, 100))).astype(int)
+    rows = [(i, "en", "a", *map(int, (words[i], chars[i], symbols[i], 0, 0, 10))) for i in range(500)]
+    kinds = "".join(f", {name} long" for name in quality._STATISTICS)
+    got = {r.doc_id: r.distance for r in quality.outlier_distances(spark.createDataFrame(rows, f"doc_id long, lang string, source string{kinds}")).collect()}
+    want = _least_determinant(np.array([np.log(words), np.log(chars / words), np.sqrt(symbols / chars), words * 0, words * 0]).T)
+    assert all(want[400:] > quality.MAX_DISTANCE) and sum(want[:400] > quality.MAX_DISTANCE) < 8
+    assert all((got[i] > quality.MAX_DISTANCE) == (want[i] > quality.MAX_DISTANCE) for i in range(500) if abs(want[i] - quality.MAX_DISTANCE) > 2)
+
+
 def test_outliers_are_found_within_their_group(spark):
     rows = [(i, prose(i, 150 + i % 40), "en", f"s{i % 2}") for i in range(400)]
     rows += [(1000 + i, re.sub(" ", " ## $$ ", prose(i, 150)), "en", "s1") for i in range(9)]

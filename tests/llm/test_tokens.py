@@ -52,6 +52,17 @@ def test_compressed_shards_round_trip(spark, tmp_path, monkeypatch):
     assert grammar.read_ids(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_single_documents_are_read_from_their_own_symbols(spark, tmp_path):
+    texts = {i: text for i, text in enumerate([*TEXTS, "again and again " * 500, None])}
+    path, name = str(tmp_path / "ids"), "word_bpe_49k.json"
+    grammar.write_ids(table(spark, [*texts.items(), (None, "x")]), tokenizer_file(name), path)
+    wanted = [0, len(TEXTS), len(TEXTS) + 1, 10**6]
+    for start, n in ((0, None), (0, 1), (7, 5), (333, 700), (10**9, 3)):
+        got = {r.doc_id: r.ids for r in grammar.read_some_ids(spark, path, wanted, start, n).collect()}
+        assert got == {i: _ids(name, texts[i], grammar.END_ID)[start:][:n] for i in wanted[:3]}
+    assert grammar.read_some_ids(spark, path, []).count() == 0
+
+
 def test_grammar_shortens_repetitive_ids():
     ids = np.array([5, 6, 7, 8, 2] * 4000 + [9, 9, 9] * 1000, dtype=np.uint32)
     symbols, rules = grammar.compress(ids, 2, 49408)

@@ -11,7 +11,7 @@ Symbols are unsigned 16-bit numbers where ids and rules fit, otherwise 32-bit.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ SHARD_IDS = 1 << 20
 # A rule takes as much room as four of the 16-bit symbols that it saves.
 MIN_PAIRS = 5
 _SLOTS = 1 << 16
-_SHARD = "part long, place long, n_ids long, doc_ids array<{}>, ends array<long>, first_rule long, rules binary, expansions binary, symbols binary"
+_SHARD = "part long, place long, n_ids long, first_doc {0}, last_doc {0}, doc_ids array<{0}>, ends array<long>, first_rule long, rules binary, expansions binary, symbols binary"
 
 
 def compress(ids: np.ndarray, end_id: int, first_rule: int) -> tuple[np.ndarray, np.ndarray]:
@@ -107,6 +107,28 @@ def expand(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, first_ru
     return flat[np.repeat(starts[symbols] - (np.cumsum(n) - n), n) + np.arange(n.sum())]
 
 
+def expand_range(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, first_rule: int, start: int, n: int) -> list[int]:
+    """Up to ``n`` ids from ``start`` on behind some symbols. Only rules that the range touches are followed."""
+    sizes = np.ones(len(symbols), dtype=np.int64)
+    replaced = symbols >= first_rule
+    sizes[replaced] = lengths[symbols[replaced] - first_rule]
+    ends = np.cumsum(sizes)
+    first, last = np.searchsorted(ends, start, side="right"), np.searchsorted(ends, start + n) + 1
+    skip = start - int(sizes[:first].sum())
+    found: list[int] = []
+    waiting = symbols[first:last][::-1].tolist()
+    while waiting and len(found) < n:
+        symbol = waiting.pop()
+        size = 1 if symbol < first_rule else int(lengths[symbol - first_rule])
+        if skip >= size:
+            skip -= size
+        elif symbol < first_rule:
+            found.append(symbol)
+        else:
+            waiting.extend(rules[symbol - first_rule][::-1].tolist())
+    return found
+
+
 def _width(first_rule: int, rules: int) -> str:
     return "<u2" if first_rule + rules <= 1 << 16 else "<u4"
 
@@ -125,11 +147,12 @@ def _shards(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> I
         covered = np.cumsum(np.concatenate([np.ones(first_rule, dtype=np.int64), lengths])[symbols])
         ends = np.searchsorted(covered, np.cumsum([len(x) // 4 for x in texts])) + 1
         kind = _width(first_rule, len(rules))
-        values = (part, place, size, doc_ids, ends, first_rule, rules.astype(kind).tobytes(), lengths.astype("<u4").tobytes(), symbols.astype(kind).tobytes())
-        kinds = (*[pa.int64()] * 3, pa.list_(id_kind), pa.list_(pa.int64()), pa.int64(), *[pa.binary()] * 3)
+        known = [doc_id for doc_id in doc_ids if doc_id is not None] or [None]
+        values = (part, place, size, known[0], known[-1], doc_ids, ends, first_rule, rules.astype(kind).tobytes(), lengths.astype("<u4").tobytes(), symbols.astype(kind).tobytes())
+        kinds = (*[pa.int64()] * 3, id_kind, id_kind, pa.list_(id_kind), pa.list_(pa.int64()), pa.int64(), *[pa.binary()] * 3)
         return pa.RecordBatch.from_arrays(
             [pa.array([v], t) for v, t in zip(values, kinds)],
-            ["part", "place", "n_ids", "doc_ids", "ends", "first_rule", "rules", "expansions", "symbols"],
+            ["part", "place", "n_ids", "first_doc", "last_doc", "doc_ids", "ends", "first_rule", "rules", "expansions", "symbols"],
         )
 
     for batch in batches:
@@ -160,13 +183,17 @@ def write_ids(docs: DataFrame, tokenizer: str, path: str, end_id: int = END_ID)
     shards.write.option("compression", "zstd").parquet(path)
 
 
+def _tables(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """Symbols, rules, expansion lengths and first rule of a shard."""
+    first, lengths = row["first_rule"], np.frombuffer(row["expansions"], dtype="<u4").astype(np.int64)
+    kind = _width(first, len(lengths))
+    return np.frombuffer(row["symbols"], dtype=kind), np.frombuffer(row["rules"], dtype=kind).reshape(-1, 2), lengths, first
+
+
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
-            first, lengths = row["first_rule"], np.frombuffer(row["expansions"], dtype="<u4").astype(np.int64)
-            kind = _width(first, len(lengths))
-            rules = np.frombuffer(row["rules"], dtype=kind).reshape(-1, 2)
-            symbols = np.frombuffer(row["symbols"], dtype=kind)
+            symbols, rules, lengths, first = _tables(row)
             ids = expand(symbols, rules, lengths, first).astype("<u4").tobytes()
             covered = np.cumsum(np.concatenate([np.ones(first, dtype=np.int64), lengths])[symbols])
             ends = covered[np.array(row["ends"]) - 1]
@@ -198,6 +225,32 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
     return placed.mapInArrow(_documents, f"doc_id {kind}, start long, n_tokens long, ids binary")
 
 
+def read_some_ids(spark: SparkSession, path: str, doc_ids: Sequence, start: int = 0, n: int | None = None) -> DataFrame:
+    """``doc_id`` and ``ids`` of a few documents, or of ``n`` ids from ``start`` on in each.
+
+    Opens only shards whose range of document ids fits, and expands only what is
+    asked for. Documents that aren't there, and ids beyond a document's end, are left out.
+    """
+    prepare_workers(spark)
+    shards = spark.read.parquet(path)
+    kind = shards.schema["first_doc"].dataType.simpleString()
+    wanted = frozenset(doc_ids)
+    if not wanted:
+        return spark.createDataFrame([], f"doc_id {kind}, ids array<long>")
+
+    def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                symbols, *rest = _tables(row)
+                bounds = zip(row["doc_ids"], [0, *row["ends"]], row["ends"])
+                found = [(doc_id, expand_range(symbols[a:b], *rest, start, 1 << 62 if n is None else n)) for doc_id, a, b in bounds if doc_id in wanted]
+                ids = [pa.array([x[0] for x in found], batch.schema.field("first_doc").type), pa.array([x[1] for x in found], pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(ids, ["doc_id", "ids"])
+
+    near = shards.where((F.col("last_doc") >= min(wanted)) & (F.col("first_doc") <= max(wanted)))
+    return near.where(F.exists("doc_ids", lambda x: x.isin(list(wanted)))).mapInArrow(ranges, f"doc_id {kind}, ids array<long>")
+
+
 def compressed_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the ids of all documents as compressed shards and return what the files hold of each."""
     path = new_run_root(spark, "compressed-ids")

@@ -2,7 +2,8 @@
 
 For each language and source, the minimum covariance determinant method
 estimates the usual mean and covariance of five text statistics from the three
-quarters of the documents that lie closest together. Documents whose
+quarters of the documents that lie closest together. The search for these runs
+from several starts and goes on from the one with the smallest determinant. Documents whose
 Mahalanobis distance from it is extreme are rejected.
 """
 
@@ -23,6 +24,10 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MIN_GROUP = 100
 CORE = 0.75
+# Starts of the search per group: the median, and small subsets picked by a hash of the id.
+STARTS = 5
+SUBSET = 12
+FIRST_STEPS = 2
 STEPS = 4
 # Squared distance that one in 70,000 normal rows with five values exceeds.
 MAX_DISTANCE = 30.0
@@ -94,17 +99,21 @@ def _with_group(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     names = [f"_{name}" for name in ("lang", "source")]
     renamed = estimates.withColumnsRenamed({"lang": names[0], "source": names[1]})
     same = rows["lang"].eqNullSafe(renamed["_lang"]) & rows["source"].eqNullSafe(renamed["_source"])
-    return rows.join(renamed, same).drop(*names)
+    if "start" in rows.columns and "start" in estimates.columns:
+        renamed = renamed.withColumnRenamed("start", "_start")
+        same &= rows["start"] == renamed["_start"]
+    return rows.join(renamed, same).drop(*names, "_start")
 
 
 def _estimates(rows: DataFrame, name: str) -> DataFrame:
-    """Mean and inverse covariance of each group of ``rows``.
+    """Mean, inverse covariance and logarithm of the determinant for each group and start in ``rows``.
 
     Only in directions in which the rows spread less than ``_LEAST_SPREAD`` is
     that used instead.
     """
     pairs = [(i, j) for i in range(_SIZE) for j in range(i, _SIZE)]
-    sums = rows.groupBy("lang", "source").agg(
+    sums = rows.groupBy("lang", "source", "start").agg(
+        F.lit(0.0).alias("determinant"),
         *(F.avg(f"x{i}").alias(f"m{i}") for i in range(_SIZE)),
         *(F.covar_pop(f"x{i}", f"x{j}").alias(f"v{i}{j}") for i, j in pairs),
     )
@@ -117,7 +126,7 @@ def _estimates(rows: DataFrame, name: str) -> DataFrame:
             least = np.outer(_LEAST_SPREAD, _LEAST_SPREAD)
             sizes, axes = np.linalg.eigh(spread / least)
             inverse = (axes / np.maximum(sizes, 1)[:, None, :]) @ axes.transpose(0, 2, 1) / least
-            yield part.assign(**{f"v{i}{j}": inverse[:, i, j] for i, j in pairs})
+            yield part.assign(determinant=np.log(np.maximum(sizes, 1)).sum(axis=1), **{f"v{i}{j}": inverse[:, i, j] for i, j in pairs})
 
     return stored(sums.mapInPandas(inverted, sums.schema), name)
 
@@ -137,16 +146,26 @@ def outlier_distances(rows: DataFrame) -> DataFrame:
     }).drop("n")
     grouped = stored(grouped, "grouped-statistics")
 
-    # Start from the median of each statistic, then repeat: keep the nearest rows, estimate anew.
     middle = grouped.groupBy("lang", "source").agg(
         F.count("*").alias("n"),
+        F.lit(0).alias("start"),
+        F.lit(0.0).alias("determinant"),
         *(F.percentile_approx(f"x{i}", 0.5).alias(f"m{i}") for i in range(_SIZE)),
         *(F.lit(0.0 if i != j else _LEAST_SPREAD[i] ** -2).alias(f"v{i}{j}") for i in range(_SIZE) for j in range(i, _SIZE)),
     )
-    sizes, estimates = middle.select("lang", "source", "n"), middle.drop("n")
-    for _ in range(STEPS):
-        near = _with_group(grouped, estimates).withColumn("d", _distance()).select("lang", "source", *(f"x{i}" for i in range(_SIZE)), "d")
-        limits = near.groupBy("lang", "source").agg(F.percentile_approx("d", CORE).alias("limit"))
+    middle = stored(middle, "middles")
+    sizes = middle.select("lang", "source", "n")
+    chosen = F.filter(F.sequence(F.lit(1), F.lit(STARTS - 1)), lambda s: F.pmod(F.xxhash64("doc_id", s), F.lit(1 << 30)) * F.col("n") < SUBSET << 30)
+    subsets = _with_group(grouped, sizes).withColumn("start", F.explode(chosen))
+    estimates = middle.drop("n").unionByName(_estimates(subsets, "subset-estimates"))
+
+    # Repeat: keep the nearest rows, estimate anew.
+    for step in range(STEPS):
+        if step == FIRST_STEPS:
+            best = F.min_by(F.struct(*estimates.columns), F.struct(F.round("determinant", 6), "start"))
+            estimates = estimates.groupBy("lang", "source").agg(best.alias("best")).select("best.*")
+        near = _with_group(grouped, estimates).withColumn("d", _distance()).select("lang", "source", "start", *(f"x{i}" for i in range(_SIZE)), "d")
+        limits = near.groupBy("lang", "source", "start").agg(F.percentile_approx("d", CORE).alias("limit"))
         estimates = _estimates(_with_group(near, limits).where("d <= limit"), "core-estimates")
     found = _with_group(_with_group(grouped, estimates), sizes)
     return found.withColumn("distance", F.when(F.col("n") >= MIN_GROUP, _distance()).otherwise(0.0)).select(
