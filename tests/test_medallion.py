@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,8 +18,8 @@ from tierflow.operators.lineage import add_lineage
 from tierflow.operators.medallion import IngestOptions, audit_log, current_silver, gold_table, process_arrivals
 from tierflow.operators.storage import FeedLayout, read_layer
 from tierflow.plans.feeds import FeedSpec
-from tierflow.sources.control import FeedConfig, RuleSet
-from tierflow.streaming.ingest import IngestJob, run_ingest
+from tierflow.sources.control import COLUMN_RULES_DDL, FeedConfig, RuleSet
+from tierflow.streaming.ingest import IngestJob, process_files_as_batches, run_ingest, start_ingest
 
 SPEC = FeedSpec(
     process_id="t01",
@@ -128,3 +129,36 @@ def test_streaming_path(spark, root):
     assert silver == {"A1": "shipped", "D4": "created"}
     acc = {str(r.purchased): r["count"] for r in gold_table(spark, layout, "purchased").collect()}
     assert acc == {"2020-03-04": 3, "2020-03-05": 1}
+
+
+def test_a_backlog_is_taken_at_once_and_keeps_a_batch_per_file(spark):
+    root = tempfile.mkdtemp(prefix="backlog-")
+    land = f"{root}/land"
+    os.makedirs(land)
+
+    def add(n: int, text: str) -> None:
+        path = f"{land}/t_{n}.csv"
+        with open(path, "w") as fh:
+            fh.write(text)
+        os.utime(path, (1_600_000_000 + n, 1_600_000_000 + n))
+
+    # Made up for the test; the second file lacks a column and the third has no rows.
+    add(0, "order_id,status,purchased\na,created,2020-03-04 05:06:07\nb,,2020-03-04 05:06:07\n")
+    add(1, "order_id,purchased\na,2020-03-05 05:06:07\n")
+    add(2, "order_id,status,purchased\n")
+    schema = spark.createDataFrame([], "order_id string, status string, purchased string").schema
+    rules = spark.createDataFrame([("t01", "order_id", "y", "y", None, "{}", "y")], COLUMN_RULES_DDL)
+    job = IngestJob(spark, FEED, SPEC, schema, land, FeedLayout(f"{root}/out", "t"), lambda: rules, files_per_trigger=10, batch_per_file=True)
+    query = start_ingest(job)
+    query.awaitTermination()
+    assert [p["batchId"] for p in query.recentProgress if p["numInputRows"]] == [0]
+    add(3, "order_id,status,purchased\na,shipped,2020-03-06 05:06:07\n")
+    run_ingest(job)
+    log = audit_log(spark, f"{root}/out").select("batchID", "filename", "filecount").collect()
+    assert sorted(tuple(r) for r in log) == [(0, "t_0.csv", 2), (1, "t_1.csv", 1), (2, "t_2.csv", 0), (3, "t_3.csv", 1)]
+    silver = {r.order_id: (r.status, r._batch_id) for r in current_silver(spark, job.layout, ("order_id",)).collect()}
+    assert silver["a"] == ("shipped", 3)
+    process_files_as_batches(job, spark.createDataFrame([(f"{land}/t_3.csv", 1, dt.datetime(2020, 9, 13))], "path string, file_size bigint, landed_at timestamp"), 1)
+    assert read_layer(spark, job.layout.bronze).count() == 4  # redone without doubles
+    with pytest.raises(RuntimeError, match="numbered otherwise"):
+        start_ingest(replace(job, batch_per_file=False))
