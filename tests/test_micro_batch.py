@@ -26,3 +26,10 @@ def test_rows_of_one_file_are_grouped_without_a_shuffle(spark, tmp_path, monkeyp
     ingest.process_micro_batch(job, spark.createDataFrame([(f"file:{file}", 1)], "path string, file_size bigint"), 0)
     [(plan, rows)] = plans
     assert "Exchange" not in plan and rows == [("a", 2)]
+
+
+def test_the_list_of_files_needs_no_python_tasks(spark):
+    files = spark.createDataFrame([('file:/in/a "1".csv', 7), ("file:/in/b.csv", 8)], "path string, file_size bigint")
+    paths, listing = ingest.batch_files(files, 3)
+    assert sorted(tuple(r) for r in listing.collect()) == [(3, 'a "1".csv', 7), (3, "b.csv", 8)] and len(paths) == 2
+    assert "ExistingRDD" not in listing._jdf.queryExecution().executedPlan().toString()
