@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tierflow.operators.merge import carry_absent_columns
 from tierflow.sources import schema_record
-from tierflow.sources.csvfiles import read_files_by_header
+from tierflow.sources.csvfiles import read_files_by_header, value_rank
 
 
 @pytest.fixture
@@ -67,3 +68,12 @@ def test_absent_column_keeps_the_earlier_value(spark):
     changes = changes.selectExpr("*", "CAST(_batch_id AS timestamp) _file_landed_at", "'f' _filename")
     got = {r.id: (r.who, r.n) for r in carry_absent_columns(changes, ["id"], ["who"]).collect()}
     assert got == {"k": ("old", 2), "m": (None, 3), "x": (None, 4), None: ("no key", 5)}
+
+
+def test_only_text_shaped_like_a_number_is_cast_to_double(spark):
+    kinds = {"7": 0, "3000000000": 1, "2.5": 2, "1e3": 2, "7d": 4, "NaN": 4, "2021-01-01 00:00:00": 3, "delivered": 4}
+    rows = spark.createDataFrame(list(kinds.items()), "v string, kind int")
+    assert rows.where(value_rank(F.col("v")) != F.col("kind")).count() == 0
+    branches = rows.select(value_rank(F.col("v"))).columns[0].split("WHEN")
+    double = next(branch for branch in branches if "AS DOUBLE" in branch)
+    assert double.index("RLIKE") < double.index("AS DOUBLE")
