@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tierflow.operators.merge import carry_absent_columns
 from tierflow.sources import schema_record
-from tierflow.sources.csvfiles import read_files_by_header, value_rank
+from tierflow.sources.csvfiles import ranks_seen, read_files_by_header, value_rank
 
 
 @pytest.fixture
@@ -77,3 +77,18 @@ def test_only_text_shaped_like_a_number_is_cast_to_double(spark):
     branches = rows.select(value_rank(F.col("v"))).columns[0].split("WHEN")
     double = next(branch for branch in branches if "AS DOUBLE" in branch)
     assert double.index("RLIKE") < double.index("AS DOUBLE")
+
+
+def test_ranks_are_found_before_they_are_aggregated(spark):
+    rows = spark.createDataFrame([("7", None), ("2.5", None), ("soon", None)], "v string, w string")
+    seen = ranks_seen(rows, rows.columns)
+    assert tuple(seen.first()) == (0b10101, None)
+    plan = seen._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert [("RLIKE" in line) for line in plan if "Aggregate" in line] == [False]
+
+
+def test_each_text_is_read_as_a_number_once(spark, land):
+    path = land("f.csv", "price,name\n2.5,a\nsoon,b\n", 1000)
+    known = spark.createDataFrame([], "price double, name string").schema
+    plan = read_files_by_header(spark, [path], known)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("as double)") == 1
